@@ -50,7 +50,7 @@ def _poisson_one_bounds(max_count: int = 20) -> list[float]:
     return bounds
 
 
-POISSON_ONE_CDF = _poisson_one_bounds()
+POISSON_ONE_CDF = _poisson_one_bounds(14)
 
 
 def poisson_one(u: Column) -> Column:
