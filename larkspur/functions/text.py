@@ -39,11 +39,16 @@ def code_points(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.array().cast("array<string>"))
 
 
+def _ngram_at(toks: Column, n: int):
+    """A one-argument lambda for ``transform``: the n-gram starting at 1-based position i."""
+    return lambda i: F.array_join(F.slice(toks, i, n), " ")
+
+
 def word_ngrams(toks: Column, lo: int, hi: int) -> Column:
     """All n-grams of ``toks`` for n in [lo, hi], tokens joined by one space, n-major order."""
     per_n = []
     for n in range(lo, hi + 1):
         count = F.greatest(F.size(toks) - F.lit(n - 1), F.lit(0))
         starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-        per_n.append(F.transform(starts, lambda i, n=n: F.array_join(F.slice(toks, i, n), " ")))
+        per_n.append(F.transform(starts, _ngram_at(toks, n)))
     return F.flatten(F.array(*per_n)) if len(per_n) > 1 else per_n[0]
