@@ -221,9 +221,8 @@ def digit_pca_logistic(spark: SparkSession, root: str, out: str | None = None) -
     images = valid_images(spark, root)
     labelled = _train(images).where(F.col("label").isNotNull())
     fit_part, held = held_out_tenth(labelled)
-    check = PcaLogistic().fit(fit_part)
-    held_acc = accuracy_of(check.predict(held, ["image_id", "label"]))
-    model = PcaLogistic().fit(labelled)
+    model = PcaLogistic().fit(fit_part)
+    held_acc = accuracy_of(model.predict(held, ["image_id", "label"]))
     out = out or work_dir(spark, "digit_pca_logistic")
     model.save(f"{out}/model")
     spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
@@ -278,3 +277,127 @@ def digit_svm_decision(spark: SparkSession, root: str, gamma: float = 1.0 / IMAG
     decision = F.coalesce(F.col("kernel_sum"), F.lit(0.0)) + F.lit(bias)
     return queries.select("qid").join(sums, on="qid", how="left").select(
         F.col("qid").alias("image_id"), decision.alias("decision"), F.when(decision > 0, 0).otherwise(1).alias("predicted"))
+
+
+class DigitNetwork:
+    """Max-abs scaling and a 500-unit ReLU network (Adam, L2), trained on Spark and saved as tables."""
+
+    def __init__(self, hidden: int = 500, l2: float = 1e-4, max_epochs: int = 200, batch: int = 200, lr: float = 1e-3,
+                 tol: float = 1e-4, patience: int = 2):
+        self.hidden, self.l2, self.max_epochs, self.batch, self.lr = hidden, l2, max_epochs, batch, lr
+        self.tol, self.patience = tol, patience
+
+    def _net(self) -> G.ReluNetwork:
+        return G.ReluNetwork(self.hidden, CLASSES, l2=self.l2, glorot=True)
+
+    def _stop(self, hist) -> bool:
+        train = hist[hist["split"] == "train"].sort_values("epoch")
+        loss = (train["cross_entropy"] / train["n"]).tolist()
+        if len(loss) <= self.patience:
+            return False
+        best_before = min(loss[: -self.patience])
+        return min(loss[-self.patience :]) > best_before - self.tol
+
+    def fit(self, labelled: DataFrame) -> "DigitNetwork":
+        lo, hi = FT.minmax_arrays(labelled, "features")
+        self.scale = [max(abs(a), abs(b)) or 1.0 for a, b in zip(lo, hi)]
+        rows = labelled.select("image_id", FT.maxabs_scale(F.col("features"), lo, hi).alias("x"), "label",
+                               F.lit("train").alias("part"))
+        # Ten local epochs per averaging round keep the number of Spark passes small.
+        cfg = G.SGDConfig(epochs=self.max_epochs // 10, batch_size=self.batch, lr=self.lr, seed=SEED, adam=True,
+                          local_epochs=10)
+        self.params, self.history = G.train(rows, self._net(), cfg, id_col="image_id", features="x", split="part",
+                                            stop=self._stop)
+        return self
+
+    def predict(self, images: DataFrame, keep: list[str]) -> DataFrame:
+        scaled = images.withColumn("x", F.zip_with(F.col("features"), F.lit(self.scale), lambda x, s: x / s))
+        return G.score(scaled.select(*keep, "x"), self._net(), self.params, features="x", keep=keep).withColumn(
+            "predicted", F.col("predicted").cast("int"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(i, list(p.shape), p.ravel().tolist()) for i, p in enumerate(self.params)]
+        spark.createDataFrame(rows, "layer int, shape array<int>, weights array<double>").write.mode("overwrite").parquet(
+            os.path.join(path, "layers"))
+        spark.createDataFrame([(self.scale, self.hidden)], "scale array<double>, hidden int").write.mode(
+            "overwrite").parquet(os.path.join(path, "scaler"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DigitNetwork":
+        scaler = spark.read.parquet(os.path.join(path, "scaler")).first()
+        net = cls(hidden=scaler["hidden"])
+        net.scale = list(scaler["scale"])
+        layers = sorted(spark.read.parquet(os.path.join(path, "layers")).collect(), key=lambda r: r["layer"])
+        net.params = [np.array(r["weights"]).reshape(r["shape"]) for r in layers]
+        return net
+
+
+def digit_mlp_train_predict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit scaling and the network, save them, reload in a separate step and predict the test images."""
+    images = valid_images(spark, root)
+    labelled = _train(images).where(F.col("label").isNotNull())
+    out = out or work_dir(spark, "digit_network")
+    fit_part, held = held_out_tenth(labelled)
+    model = DigitNetwork().fit(fit_part)
+    held_acc = accuracy_of(model.predict(held, ["image_id", "label"]))
+    model.save(spark, f"{out}/model")
+    spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
+    reloaded = DigitNetwork.load(spark, f"{out}/model")
+    return reloaded.predict(images.where(F.col("split") == "test"), ["image_id"])
+
+
+def digit_compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of 5-NN, PCA + logistic regression and softmax SGD, scored in one pass."""
+    labelled = _train(valid_images(spark, root)).where(F.col("label").isNotNull())
+    held_mask = uniform(SEED, "digit_compare", F.col("image_id")) < 0.2
+    rest, held = labelled.where(~held_mask), labelled.where(held_mask)
+    lo, hi = FT.minmax_arrays(rest, "features")
+
+    def scale(df: DataFrame) -> DataFrame:
+        return df.withColumn("features", FT.minmax_scale(F.col("features"), lo, hi))
+
+    queries = scale(held).select(F.col("image_id").alias("qid"), "features")
+    corpus = scale(rest).select(F.col("image_id").alias("cid"), "features")
+    neigh = dense_knn(queries, corpus, K_NEIGHBOURS).join(
+        rest.select(F.col("image_id").alias("cid"), F.col("label").alias("neighbour_label")), on="cid"
+    ).select(F.col("qid").alias("image_id"), "rank", "cid", "distance", "neighbour_label")
+    knn = vote(neigh, ("uniform",)).select("image_id", F.col("predicted").alias("knn"))
+    pca = PcaLogistic().fit(rest).predict(held, ["image_id"]).withColumnRenamed("predicted", "pca_logistic")
+    rows = scale(labelled).select("image_id", F.concat("features", F.array(F.lit(1.0))).alias("x"), "label",
+                                  F.when(held_mask, "test").otherwise("train").alias("part"))
+    cfg = G.SGDConfig(epochs=10, batch_size=10, lr=0.005, seed=SEED)
+    params, _ = G.train(rows, G.Softmax(CLASSES), cfg, id_col="image_id", features="x", split="part")
+    soft = G.score(rows.where(F.col("part") == "test"), G.Softmax(CLASSES), params, features="x",
+                   keep=["image_id"]).select("image_id", F.col("predicted").cast("int").alias("softmax"))
+    joined = held.select("image_id", "label").join(knn, on="image_id").join(pca, on="image_id").join(soft, on="image_id")
+    long = joined.unpivot(["image_id", "label"], ["knn", "pca_logistic", "softmax"], "model", "predicted")
+    return long.groupBy("model").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+
+
+def digit_decision_grid(spark: SparkSession, root: str, steps: int = 50) -> DataFrame:
+    """A logistic classifier on the first two principal components, evaluated on a 50 x 50 grid.
+
+    The grid spans the training rows' range of both components; each grid
+    point carries the predicted class and its probability: the table behind
+    a decision-region plot.
+    """
+    images = valid_images(spark, root)
+    labelled = _train(images).where(F.col("label").isNotNull())
+    model = PcaLogistic(k=2).fit(labelled)
+    scaled = labelled.withColumn("features", FT.minmax_scale(F.col("features"), model.lo, model.hi))
+    pts = model._project(scaled, ["image_id"]).select(F.col("p")[0].alias("a"), F.col("p")[1].alias("b"))
+    a0, a1, b0, b1 = pts.agg(F.min("a"), F.max("a"), F.min("b"), F.max("b")).first()
+    idx = F.sequence(F.lit(0), F.lit(steps - 1))
+    grid = spark.range(1).select(F.explode(idx).alias("gx")).select("gx", F.explode(idx).alias("gy"))
+    x = F.lit(a0) + F.col("gx") * F.lit((a1 - a0) / (steps - 1))
+    y = F.lit(b0) + F.col("gy") * F.lit((b1 - b0) / (steps - 1))
+    pts_grid = grid.select(F.col("gx").cast("int"), F.col("gy").cast("int"), x.alias("x"), y.alias("y")).withColumn(
+        "x_vec", array_to_vector(F.array("x", "y")))
+    scored = model.model.setFeaturesCol("x_vec").transform(pts_grid)
+    return scored.select(
+        "gx", "gy", "x", "y", F.col("prediction").cast("int").alias("predicted"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
+    )
