@@ -1,0 +1,44 @@
+"""Categorical naive Bayes over fixed-width context windows, keyed by group.
+
+Each example is a window of code points (position j, value c). Training is
+one aggregation of counts per (group, class, j, c), so one model per group
+(for example one per letter) costs the same single pass as one model.
+Scoring joins each example's window cells with the count table.
+
+P(c | group, class, j) = (count + 1) / (n(group, class) + V(group, j)),
+V(group, j) the number of distinct values seen at position j in the group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _cells(examples: DataFrame, keys: list[str]) -> DataFrame:
+    return examples.select(*keys, F.posexplode("context").alias("j", "c"))
+
+
+def fit(train: DataFrame, group: str = "group", label: str = "label") -> dict[str, DataFrame]:
+    """Count tables of a model per group: priors, cell counts and value counts per position."""
+    classes = train.groupBy(group, label).agg(F.count(F.lit(1)).alias("n_class"))
+    totals = classes.groupBy(group).agg(F.sum("n_class").alias("n_group"))
+    priors = classes.join(totals, on=group).select(
+        group, label, "n_class", F.ln(F.col("n_class") / F.col("n_group")).alias("log_prior"))
+    cells = _cells(train, [group, label]).groupBy(group, label, "j", "c").agg(F.count(F.lit(1)).alias("n_cell"))
+    values = cells.groupBy(group, "j").agg(F.count_distinct("c").alias("n_values"))
+    return {"priors": priors, "cells": cells, "values": values}
+
+
+def predict(model: dict[str, DataFrame], examples: DataFrame, key: list[str], group: str = "group",
+            label: str = "label") -> DataFrame:
+    """key + predicted class: highest posterior among the group's classes, ties to the smaller class."""
+    priors, cells, values = model["priors"], model["cells"], model["values"]
+    per_class = _cells(examples, key + [group]).join(priors.select(group, label, "n_class"), on=group)
+    scored = per_class.join(cells, on=[group, label, "j", "c"], how="left").join(values, on=[group, "j"], how="left")
+    logp = F.ln((F.coalesce(F.col("n_cell"), F.lit(0)) + 1.0) / (F.col("n_class") + F.coalesce(F.col("n_values"), F.lit(0))))
+    sums = scored.groupBy(*key, group, label).agg(F.sum(logp).alias("loglik"))
+    total = sums.join(priors.select(group, label, "log_prior"), on=[group, label]).withColumn(
+        "score", F.round(F.col("log_prior") + F.col("loglik"), 9))
+    best = F.min(F.struct((-F.col("score")).alias("s"), F.col(label).alias("y")))
+    return total.groupBy(*key).agg(best["y"].alias("predicted"))
