@@ -273,7 +273,7 @@ def digit_svm_decision(spark: SparkSession, root: str, gamma: float = 1.0 / IMAG
     support = _train(scaled).where(F.col("label").isin(0, 1)).select(
         F.col("image_id").alias("cid"), "features", F.when(F.col("label") == 0, 1.0).otherwise(-1.0).alias("coef"))
     queries = scaled.where(F.col("split") == "test").select(F.col("image_id").alias("qid"), "features")
-    sums = rbf_kernel_sums(queries, support, gamma)
+    sums = rbf_kernel_sums(queries, support, gamma).drop("key")
     decision = F.coalesce(F.col("kernel_sum"), F.lit(0.0)) + F.lit(bias)
     return queries.select("qid").join(sums, on="qid", how="left").select(
         F.col("qid").alias("image_id"), decision.alias("decision"), F.when(decision > 0, 0).otherwise(1).alias("predicted"))
@@ -401,3 +401,60 @@ def digit_decision_grid(spark: SparkSession, root: str, steps: int = 50) -> Data
         "gx", "gy", "x", "y", F.col("prediction").cast("int").alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("probability"),
     )
+
+
+def one_vs_one_rows(scaled: DataFrame) -> DataFrame:
+    """Every labelled row once per class pair (i < j) it belongs to: key = 10 i + j, y = +1 for i, -1 for j."""
+    others = F.filter(F.sequence(F.lit(0), F.lit(CLASSES - 1)), lambda o: o != F.col("label"))
+    rows = scaled.select("image_id", "features", "label", F.explode(others).alias("other"))
+    i, j = F.least("label", "other"), F.greatest("label", "other")
+    return rows.select((i * 10 + j).cast("long").alias("key"), F.col("image_id").alias("id"), "features",
+                       F.when(F.col("label") == i, 1.0).otherwise(-1.0).alias("y"))
+
+
+def pairwise_vote(decisions: DataFrame) -> DataFrame:
+    """Each pair votes i when its decision is strictly positive, else j; most votes wins, ties to the smaller class."""
+    winner = F.when(F.col("decision") > 0, F.floor(F.col("key") / 10)).otherwise(F.col("key") % 10).cast("int")
+    votes = decisions.groupBy("qid", winner.alias("cls")).agg(F.count(F.lit(1)).alias("v"))
+    return votes.groupBy("qid").agg(F.min(F.struct((-F.col("v")).alias("nv"), F.col("cls")))["cls"].alias("predicted"))
+
+
+def svm_decisions(state_support: DataFrame, bias: dict, queries: DataFrame, gamma: float) -> DataFrame:
+    """Decision values of every query for every pair, from support vectors in blocks."""
+    keys = sorted(bias)
+    support = state_support.select(F.col("id").alias("cid"), "features", "coef", "key")
+    q = queries.select("qid", "features", F.explode(F.array(*[F.lit(k).cast("long") for k in keys])).alias("key"))
+    sums = rbf_kernel_sums(q, support, gamma)
+    bias_map = F.create_map(*[x for k in keys for x in (F.lit(k).cast("long"), F.lit(bias[k]))])
+    return q.select("qid", "key").join(sums, on=["qid", "key"], how="left").select(
+        "qid", "key", (F.coalesce(F.col("kernel_sum"), F.lit(0.0)) + F.element_at(bias_map, F.col("key"))).alias("decision"))
+
+
+def digit_svm_one_vs_one(spark: SparkSession, root: str, gamma: float = 1.0 / IMAGE_SIZE, c: float = 1.0,
+                         out: str | None = None) -> DataFrame:
+    """RBF SVMs for all 45 class pairs solved together, pairwise vote on test images."""
+    from larkspur.operators import svm as SV
+
+    images = valid_images(spark, root)
+    labelled = _train(images).where(F.col("label").isNotNull())
+    fit_part, held = held_out_tenth(labelled)
+    lo, hi = FT.minmax_arrays(fit_part, "features")
+
+    def scale(df: DataFrame) -> DataFrame:
+        return df.withColumn("features", FT.minmax_scale(F.col("features"), lo, hi))
+
+    state, bias, _ = SV.train(one_vs_one_rows(scale(fit_part)), c=c, gamma=gamma, max_rounds=20)
+    support = SV.support_vectors(state)
+    out = out or work_dir(spark, "digit_svm")
+    support.select("key", "id", "alpha", "coef").write.mode("overwrite").parquet(f"{out}/support")
+    spark.createDataFrame([(int(k), float(v)) for k, v in bias.items()], "key long, bias double").write.mode(
+        "overwrite").parquet(f"{out}/bias")
+    support = spark.read.parquet(f"{out}/support").join(
+        scale(fit_part).select(F.col("image_id").alias("id"), "features"), on="id")
+    held_pred = pairwise_vote(svm_decisions(support, bias, scale(held).select(F.col("image_id").alias("qid"), "features"), gamma))
+    held_acc = held_pred.join(held.select(F.col("image_id").alias("qid"), "label"), on="qid").agg(
+        F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
+    test = scale(images.where(F.col("split") == "test")).select(F.col("image_id").alias("qid"), "features")
+    return pairwise_vote(svm_decisions(support, bias, test, gamma)).select(
+        F.col("qid").alias("image_id"), F.col("predicted").cast("int"))
