@@ -19,6 +19,41 @@ from larkspur.sources.tables import read_table
 from larkspur.sources.text_files import read_documents, write_documents
 
 
+# DuckDB statement of strip_diacritics: leading byte-order mark removed, alphabet letters mapped to plain ones.
+STRIP_DIACRITICS_SQL = """
+SELECT para_id, doc_id, para_no, split,
+       translate(t, 'áčďéěíňóřšťúůýžÁČĎÉĚÍŇÓŘŠŤÚŮÝŽ', 'acdeeinorstuuyzACDEEINORSTUUYZ') AS plain,
+       t AS target
+FROM (SELECT *, regexp_replace(text, '^' || chr(65279), '') AS t FROM accent_text)
+"""
+
+# DuckDB statement of parse_variant_dictionary: split at white-space runs, first piece is the key.
+PARSE_VARIANT_DICTIONARY_SQL = """
+WITH pieces AS (
+  SELECT list_filter(regexp_split_to_array(line, '[ \\t\\r\\n]+'), lambda x: x <> '') AS p FROM variant_lines
+), keyed AS (
+  SELECT p[1] AS plain, p[2:] AS rest FROM pieces WHERE len(p) > 0
+)
+SELECT plain, list_sort(list_distinct(flatten(list(rest)))) AS variants, count(*) AS n_lines
+FROM keyed GROUP BY plain
+"""
+
+# DuckDB statement of corpus_variant_dictionary: words of training paragraphs grouped by their plain form.
+CORPUS_VARIANT_DICTIONARY_SQL = """
+WITH words AS (
+  SELECT unnest(regexp_extract_all(regexp_replace(text, '^' || chr(65279), ''), '[\\p{L}\\p{N}_]+')) AS word
+  FROM accent_text WHERE split = 'train'
+), spellings AS (
+  SELECT translate(word, 'áčďéěíňóřšťúůýžÁČĎÉĚÍŇÓŘŠŤÚŮÝŽ', 'acdeeinorstuuyzACDEEINORSTUUYZ') AS plain,
+         word, count(*) AS n
+  FROM words GROUP BY ALL
+)
+SELECT plain, list_sort(list(word)) AS variants, sum(n)::BIGINT AS count,
+       arg_min(word, (-n, word)) AS top_variant
+FROM spellings GROUP BY plain
+"""
+
+
 def stripped_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """para_id, doc_id, para_no, split, plain, target."""
     corpus = read_table(spark, root, "accent_text").select("para_id", "doc_id", "para_no", "split", "text")

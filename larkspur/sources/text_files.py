@@ -19,5 +19,8 @@ def write_documents(docs: DataFrame, path: str, key: str = "doc_id", content: st
 def read_documents(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """Read files written by :func:`write_documents` back to (key, content)."""
     raw = spark.read.text(path, wholetext=True)
+    if key not in raw.columns:
+        # No document was written, so there is no partition folder to discover the key from.
+        return spark.createDataFrame([], f"{key} bigint, content string")
     # The text writer ends every record with one newline; drop exactly that one.
     return raw.select(F.col(key).cast("bigint").alias(key), F.regexp_replace("value", "\n\\z", "").alias("content"))

@@ -55,10 +55,13 @@ def test_restoration_keeps_length_and_plain_letters(spark, small):
         assert out.where(strip_marks(F.col("restored")) != F.col("plain")).count() == 0
 
 
-def test_written_documents_read_back_identically(spark, small, scratch):
-    want = {r["doc_id"]: r["content"] for r in accent.documents_of_test_split(spark, small).collect()}
-    got = {r["doc_id"]: r["content"] for r in accent.write_restored_text(spark, small, out=os.path.join(scratch, "docs")).collect()}
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_written_documents_read_back_identically(spark, data_dir, scratch, folder):
+    root = os.path.join(data_dir, folder)
+    want = {r["doc_id"]: r["content"] for r in accent.documents_of_test_split(spark, root).collect()}
+    got = {r["doc_id"]: r["content"] for r in accent.write_restored_text(spark, root, out=os.path.join(scratch, "docs")).collect()}
     assert got == want
+    assert folder != "odd" or len(want) > 0
 
 
 def test_ingestion_is_idempotent(spark, small, scratch):
