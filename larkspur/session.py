@@ -23,6 +23,7 @@ def local_session(cores: int | str = "*", app: str = "larkspur", extra: dict | N
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():
