@@ -24,6 +24,8 @@ from larkspur.operators import cluster as CL
 from larkspur.operators import decomposition as DC
 from larkspur.operators import features as FT
 from larkspur.operators import gradient as G
+from larkspur.operators import tuning as TU
+from larkspur.operators.selection import stratified_folds
 from larkspur.operators.neighbors import dense_knn, rbf_kernel_sums
 from larkspur.session import work_dir
 from larkspur.sources.ingest import write_quarantine
@@ -229,6 +231,55 @@ def digit_pca_logistic(spark: SparkSession, root: str, out: str | None = None) -
     return model.predict(images.where(F.col("split") == "test"), ["image_id"])
 
 
+# The odd-versus-even grid: polynomial degree, then inverse penalty strength C (degree-major order).
+PARITY_DEGREES = [1, 2]
+PARITY_C = [0.01, 1.0, 100.0]
+
+
+def parity_rows(images: DataFrame) -> DataFrame:
+    """Labelled training images with target = label mod 2."""
+    labelled = _train(images).where(F.col("label").isNotNull())
+    return labelled.select("image_id", "features", F.pmod(F.col("label"), F.lit(2)).cast("double").alias("target"))
+
+
+# Mini-batch settings of the parity models (Adam steps on the mean logistic loss).
+PARITY_SGD = G.SGDConfig(epochs=3, batch_size=10, lr=0.005, seed=SEED, adam=True)
+
+
+def parity_features(train: DataFrame, rows: DataFrame, degree: int) -> tuple[DataFrame, int]:
+    """Min-max scaling fitted on ``train``, then sparse monomials up to ``degree`` with a constant."""
+    lo, hi = FT.minmax_arrays(train, "features")
+    scaled = FT.minmax_scale(F.col("features"), lo, hi)
+    keep = [c for c in rows.columns if c != "features"]
+    return TU.with_monomials(rows, scaled, IMAGE_SIZE, degree, keep), TU.monomial_count(IMAGE_SIZE, degree)
+
+
+def digit_parity_grid_search(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Five-fold stratified grid search of odd-versus-even logistic models; the winner is refitted and saved.
+
+    The scaler is fitted inside every fold on that fold's training rows, as a
+    pipeline would. Returns one row per setting with its mean fold accuracy.
+    """
+    rows = parity_rows(valid_images(spark, root))
+    folded = stratified_folds(rows, "target", "image_id", k=5).persist()
+    settings = [TU.LogisticSetting(d, c) for d in PARITY_DEGREES for c in PARITY_C]
+    scores = TU.grid_search(folded, settings, parity_features, PARITY_SGD, id_col="image_id")
+    best = TU.first_best(scores)
+    chosen = settings[best]
+    out = out or work_dir(spark, "digit_parity_grid_search")
+    prepared, width = parity_features(rows, rows, chosen.degree)
+    params = TU.refit(prepared, width, chosen, PARITY_SGD, id_col="image_id")
+    TU.weights_table(spark, params).write.mode("overwrite").parquet(f"{out}/model/weights")
+    lo, hi = FT.minmax_arrays(rows, "features")
+    spark.createDataFrame([(chosen.degree, float(chosen.c), lo, hi)], "degree int, c double, lo array<double>, hi array<double>").write.mode(
+        "overwrite").parquet(f"{out}/model/transform")
+    folded.unpersist()
+    table = [(s.degree, float(s.c), float(scores[i]), i == best) for i, s in enumerate(settings)]
+    result = spark.createDataFrame(table, "degree int, c double, mean_accuracy double, chosen boolean")
+    result.write.mode("overwrite").parquet(f"{out}/grid")
+    return spark.read.parquet(f"{out}/grid")
+
+
 def softmax_rows(images: DataFrame) -> DataFrame:
     """Labelled training images, min-max scaled, with a constant 1 last; a seeded fifth is 'test'."""
     labelled = _train(images).where(F.col("label").isNotNull())
