@@ -81,3 +81,32 @@ def test_ridge_path_best_is_first_minimum(spark, small):
 def test_degree_sweep_training_error_never_increases(spark, small):
     rows = sorted(patients.patient_degree_sweep(spark, small).collect())
     assert all(b["train_rmse"] <= a["train_rmse"] + 1e-6 for a, b in zip(rows, rows[1:]))
+
+
+def test_tuned_thyroid_search_reloads_to_equal_predictions(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    grid = thyroid.thyroid_tuned_logistic(spark, root, out=scratch).collect()
+    assert len(grid) == 72 and len({(r["degree"], r["c"], r["penalty"], r["tol"]) for r in grid}) == 72
+    chosen = [r for r in grid if r["chosen"]]
+    assert len(chosen) == 1
+    assert chosen[0]["mean_accuracy"] == max(r["mean_accuracy"] for r in grid)
+    labels = [r["label"] for r in thyroid.feature_rows(spark, root).collect()]
+    majority = max(labels.count(0), labels.count(1)) / len(labels)
+    assert chosen[0]["mean_accuracy"] > majority
+    check = spark.read.parquet(os.path.join(scratch, "reload_check")).first()
+    assert check["reload_equal"] and check["differing"] == 0
+    assert spark.read.parquet(os.path.join(scratch, "predictions")).count() == len(labels)
+
+
+def test_parity_search_picks_the_first_best_setting(spark, data_dir, scratch):
+    from larkspur.plans import digits
+
+    grid = sorted(digits.digit_parity_grid_search(spark, os.path.join(data_dir, "odd"), out=scratch).collect(),
+                  key=lambda r: (r["degree"], r["c"]))
+    assert [(r["degree"], r["c"]) for r in grid] == [(1, 0.01), (1, 1.0), (1, 100.0), (2, 0.01), (2, 1.0), (2, 100.0)]
+    best = max(r["mean_accuracy"] for r in grid)
+    chosen = [r for r in grid if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["mean_accuracy"] == best
+    assert chosen[0] == next(r for r in grid if r["mean_accuracy"] == best)
+    assert best >= 0.8
+    assert spark.read.parquet(os.path.join(scratch, "model", "weights")).count() > 0
