@@ -141,3 +141,29 @@ def test_best_first_tree_separates_a_pure_split(spark):
     root = nodes[0]
     assert root.feature == 0 and root.threshold == 4.5 and len(nodes) == 3
     assert all(n.impurity == 0 for n in nodes[1:])
+
+
+def test_sparse_block_scores_equal_dense_products():
+    import numpy as np
+    import pandas as pd
+
+    from larkspur.operators.neighbors import _sparse_scores
+
+    rng = np.random.default_rng(3)
+
+    def block(n, vocab, prefix=""):
+        idx, val = [], []
+        for _ in range(n):
+            terms = np.unique(np.minimum(rng.zipf(1.3, size=rng.integers(0, 40)), vocab) - 1)
+            idx.append(terms.astype(np.int64))
+            val.append(rng.random(len(terms)))
+        return pd.DataFrame({prefix + "indices": idx, prefix + "values": val})
+
+    for n, vocab in [(4, 20), (200, 3000)]:
+        q, c = block(n, vocab), block(n + 5, vocab, "c_")
+        dq, dc = np.zeros((len(q), vocab)), np.zeros((len(c), vocab))
+        for i, (a, b) in enumerate(zip(q["indices"], q["values"])):
+            dq[i, a] = b
+        for i, (a, b) in enumerate(zip(c["c_indices"], c["c_values"])):
+            dc[i, a] = b
+        assert np.allclose(_sparse_scores(q, c, max_pairs=5000), dq @ dc.T)
