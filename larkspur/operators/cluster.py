@@ -20,6 +20,13 @@ from larkspur.functions.random import uniform
 from larkspur.operators.decomposition import nearest_centres
 
 
+def random_seeds(df: DataFrame, k: int, seed: int, id_col: str = "id", features: str = "features") -> np.ndarray:
+    """``k`` distinct rows chosen uniformly at random as centres: the k smallest seeded keys (a bounded top-k)."""
+    key = uniform(seed, "kmeans_random", F.col(id_col))
+    rows = df.select(features, key.alias("_u"), id_col).orderBy("_u", id_col).limit(k).collect()
+    return np.stack([np.asarray(r[features], dtype=float) for r in rows])
+
+
 def kmeans_pp_seeds(df: DataFrame, k: int, seed: int, id_col: str = "id", features: str = "features") -> np.ndarray:
     first = df.select(F.min_by(F.col(features), uniform(seed, "kmeans_first", F.col(id_col)))).first()[0]
     centres = [np.asarray(first, dtype=float)]

@@ -83,3 +83,52 @@ def test_blobs_are_seeded_and_one_per_row(spark):
     assert set(means) == {0, 1, 2, 3}
     for c, m in means.items():
         assert np.allclose(m, centres[c], atol=0.1)
+
+
+def test_polynomial_kernel_and_rbf_default():
+    from larkspur.operators.svm import Kernel, as_kernel
+
+    a, b = np.array([[1.0, 2.0]]), np.array([[3.0, -1.0], [0.5, 0.5]])
+    assert np.allclose(Kernel("poly", 0.5, 2, 1.0)(a, b), (0.5 * (a @ b.T) + 1.0) ** 2)
+    assert np.allclose(as_kernel(0.1)(a, b), np.exp(-0.1 * ((a[:, None, :] - b[None, :, :]) ** 2).sum(-1)))
+
+
+def test_tanh_network_gradient_matches_numeric():
+    rng = np.random.default_rng(5)
+    net = G.ReluNetwork(hidden=4, classes=3, activation="tanh")
+    params = net.init(3, rng)
+    x, y = rng.normal(size=(6, 3)), rng.integers(0, 3, size=6).astype(float)
+
+    def loss(p):
+        return net.metric_sums(p, x, y)[0] / len(y)
+
+    g = net.grads(params, x, y)
+    eps = 1e-6
+    for layer, pos in [(0, (1, 2)), (2, (3, 0))]:
+        up = [p.copy() for p in params]
+        down = [p.copy() for p in params]
+        up[layer][pos] += eps
+        down[layer][pos] -= eps
+        assert g[layer][pos] == pytest.approx((loss(up) - loss(down)) / (2 * eps), rel=1e-4, abs=1e-8)
+
+
+def test_random_seeds_are_distinct_rows(spark):
+    from larkspur.operators.cluster import random_seeds
+
+    df = spark.createDataFrame([(i, [float(i), float(-i)]) for i in range(50)], "id long, features array<double>")
+    seeds = random_seeds(df, 5, seed=3)
+    assert seeds.shape == (5, 2) and len({tuple(r) for r in seeds}) == 5
+    assert np.array_equal(seeds, random_seeds(df.repartition(4), 5, seed=3))
+
+
+def test_generators_follow_their_input_rows(spark):
+    from larkspur.sources.synthetic import labelled_points, regression_targets
+
+    ids = spark.range(0, 2000).withColumnRenamed("id", "rid")
+    sine = regression_targets(ids, "rid", shape="sine", noise=0.2, seed=1)
+    assert sine.count() == 2000
+    resid = sine.select((F.col("label") - F.sin(F.col("features")[0])).alias("r")).agg(F.stddev("r")).first()[0]
+    assert abs(resid - 0.2) < 0.02
+    points = labelled_points(ids, "rid", d=2, classes=3, seed=1)
+    assert {r["label"] for r in points.select("label").distinct().collect()} == {0, 1, 2}
+    assert sorted(points.collect()) == sorted(labelled_points(ids.repartition(3), "rid", d=2, classes=3, seed=1).collect())
