@@ -167,3 +167,22 @@ def test_sparse_block_scores_equal_dense_products():
         for i, (a, b) in enumerate(zip(c["c_indices"], c["c_values"])):
             dc[i, a] = b
         assert np.allclose(_sparse_scores(q, c, max_pairs=5000), dq @ dc.T)
+
+
+def test_sharded_sgd_mixes_shards_and_fits(spark):
+    import numpy as np
+
+    from larkspur.operators import gradient as G
+
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(600, 3))
+    y = x @ np.array([1.5, -2.0, 0.5]) + 0.7
+    rows = [(i, [float(a), float(b), float(c), 1.0], float(t), "train") for i, ((a, b, c), t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label double, split string")
+    # 600 rows in shards of 100: the weights are mixed by Spark; in shards of 200: on the driver.
+    for shard_rows in (100, 200):
+        cfg = G.SGDConfig(epochs=12, batch_size=10, lr=0.05, seed=1, shard_rows=shard_rows)
+        params, history = G.train(df, G.LinearRegression(), cfg)
+        assert np.allclose(params[0], [1.5, -2.0, 0.5, 0.7], atol=0.05)
+    mse = history.sort_values("epoch")["sq_error"] / history.sort_values("epoch")["n"]
+    assert mse.iloc[-1] < mse.iloc[0]
