@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import tokens, word_ngrams
@@ -67,3 +69,24 @@ def test_spelling_dictionary_counts_and_top_variant(spark):
     got = {r["plain"]: (r["variants"], r["count"], r["top_variant"]) for r in D.spelling_dictionary(df).collect()}
     assert got["byt"] == (["byt", "být"], 3, "být")
     assert got["Caj"] == (["Čaj"], 1, "Čaj")
+
+
+def test_array_archives_round_trip(spark, scratch):
+    import numpy as np
+
+    from larkspur.sources.archives import read_array_archives
+
+    # Small made-up archives: one with targets, one without, one with no rows.
+    rng = np.random.default_rng(0)
+    a, ya = rng.normal(size=(5, 3)), np.array([0, 1, 1, 0, 2])
+    b = rng.normal(size=(2, 3))
+    np.savez(os.path.join(scratch, "a.npz"), data=a, target=ya)
+    np.savez(os.path.join(scratch, "b.npz"), data=b)
+    np.savez(os.path.join(scratch, "c.npz"), data=np.zeros((0, 3)))
+    rows = read_array_archives(spark, scratch).collect()
+    got = {(r["path"].rsplit("/", 1)[-1], r["row"]): (r["features"], r["target"]) for r in rows}
+    assert len(got) == 7
+    for i in range(5):
+        assert got[("a.npz", i)][0] == a[i].tolist() and got[("a.npz", i)][1] == float(ya[i])
+    for i in range(2):
+        assert got[("b.npz", i)][0] == b[i].tolist() and got[("b.npz", i)][1] is None
