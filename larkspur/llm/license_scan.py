@@ -100,7 +100,7 @@ def scan_licenses(
     judged = votes.withColumn("share", F.when(F.col("label").isNotNull(), share)).withColumn(
         "place", F.col("base") & (F.col("votes") == F.col("pairs"))
     )
-    listed = lambda chosen: F.array_join(F.array_sort(F.collect_set(F.when(chosen, F.col("label")))), ",")
+    listed = lambda chosen: F.array_join(F.array_sort(F.collect_set(F.when(chosen, F.col("label")))), ",")
     verified = F.col("place") | (~F.col("base") & (F.col("share") >= coverage))
     return judged.groupBy("row", "doc_id", "n_words").agg(
         F.sum(F.col("place").cast("long")).alias("n_base"),

@@ -31,7 +31,7 @@ def _scores(queries: pd.DataFrame, rows: pd.DataFrame, scale: float) -> np.ndarr
     if len(q) and len(r) and np.abs(q).max() * np.abs(r).max() * q.shape[1] < _EXACT:
         s = (q @ r.T).astype(np.int64)
     else:
-        whole = lambda m: np.array([[int(v) for v in row] for row in m], dtype=object)
+        whole = lambda m: np.array([[int(v) for v in row] for row in m], dtype=object)
         s = np.clip(whole(q) @ whole(r).T, -(2**63) + 1, 2**63 - 1).astype(np.int64)
     s[queries["id"].to_numpy()[:, None] == rows["id"].to_numpy()[None, :]] = np.iinfo(np.int64).min
     return s
@@ -67,8 +67,8 @@ def top_k(
     n, n_queries, largest, dim = rows.agg(F.count(F.lit(1)), F.sum(F.col("asks").cast("long")), F.max(peak), F.max("dim")).first()
     n_r, n_q = max(1, math.ceil(n / row_block)), max(1, math.ceil((n_queries or 0) / query_block))
     reach = min(int((scale * (largest or 0) + 1) ** 2 * (dim or 0)) + 1, 2**62)
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     base = rows.select("id", "vec", "dim", every(n_q).alias("qb"), block(n_r).alias("rb")).toDF("id", "vec", "dim", "qb", "rb").groupBy("dim", "qb", "rb")
     asked = rows.where("asks").select("id", "vec", "dim", block(n_q).alias("qb"))
     # Where each query's k-th best score lies, and how many scores are above that range.

@@ -119,8 +119,8 @@ def link_vectors(
     cell = ["label", "dim", "cell"]
     sizes = placed.groupBy(cell).agg(F.ceil(F.sum(F.col("home").cast("long")) / cell_rows).alias("n_left"), F.ceil(F.count(F.lit(1)) / cell_rows).alias("n_right"))
     sized = placed.join(sizes, cell)
-    spot = lambda n: F.pmod(F.xxhash64("rep"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    spot = lambda n: F.pmod(F.xxhash64("rep"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     kept = [*cell, "rep", "copies", "vec", "home"]
     left = sized.where("home").select(*kept, F.lit(True).alias("left"), spot("n_left").alias("i"), every("n_right").alias("j"))
     right = sized.where("n_left > 0").select(*kept, F.lit(False).alias("left"), every("n_left").alias("i"), spot("n_right").alias("j"))
