@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 20
-_MASK = (1 << 64) - 1
 
 
 class Alphabet:
@@ -36,12 +33,16 @@ SPACED = Alphabet([0x20, *range(0x09, 0x0E)])
 ALNUM = Alphabet([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
-@cache
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+    if size not in _known_powers:
+        up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
+        up[0] = down[0] = 1
+        _known_powers[size] = np.cumprod(up), np.cumprod(down)
+    return _known_powers[size]
 
 
 def _hash_buffer(data: bytes, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
