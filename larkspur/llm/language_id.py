@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.words import ALNUM, mix
+from larkspur.llm.words import ALNUM, mix, slices
 from larkspur.sources.tables import read_table
 
 SLOTS_LOG2 = 21
@@ -45,18 +45,6 @@ def _slots(codes: np.ndarray) -> list[np.ndarray]:
     return [((codes >> np.uint64(i * SLOTS_LOG2)) & np.uint64((1 << SLOTS_LOG2) - 1)).astype(np.int64) for i in range(PROBES)]
 
 
-def _chunks(texts: list, size: int = 1_000_000):
-    """Consecutive ranges of about ``size`` bytes."""
-    at = 0
-    while at < len(texts):
-        upto, held = at, 0
-        while upto < len(texts) and held < size:
-            held += len(texts[upto])
-            upto += 1
-        yield at, upto
-        at = upto
-
-
 def _lowered(text: str) -> Column:
     return F.encode(F.lower(F.coalesce(F.col(text), F.lit(""))), "UTF-8")
 
@@ -72,7 +60,7 @@ class LanguageFilter:
         """For each text and language the share of n-grams it contains, false positives taken off."""
         false = np.array([np.mean(self.masks >> i & 1) ** PROBES for i in range(len(self.languages))])
         found = np.zeros((len(texts), len(self.languages)))
-        for at, upto in _chunks(texts):
+        for at, upto in slices(texts, 1_000_000):
             codes, text = _grams(texts[at:upto])
             hit = self.masks[_slots(codes)[0]]
             for slots in _slots(codes)[1:]:
@@ -106,7 +94,7 @@ def fit_languages(
         for batch in batches:
             for lang, part in batch.groupby("lang"):
                 texts = part["text"].tolist()
-                for at, upto in _chunks(texts, 4_000_000):
+                for at, upto in slices(texts, 4_000_000):
                     codes, text = _grams(texts[at:upto])
                     # Once for each text that holds it.
                     order = np.lexsort((text, codes))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larkspur.llm.components import connected_components
 from larkspur.llm.storage import stored
-from larkspur.llm.words import SPACED, mix, word_hashes
+from larkspur.llm.words import SPACED, mix, slices, word_hashes
 from larkspur.sources.tables import read_table
 
 BANDS = 24
@@ -76,24 +76,13 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     return out
 
 
-def _sliced(texts: list, size: int = 8_000_000):
-    at = 0
-    while at < len(texts):
-        upto, held = at, 0
-        while upto < len(texts) and held < size:
-            held += len(texts[upto])
-            upto += 1
-        yield at, upto
-        at = upto
-
-
 def _describe(width: int, bands: int, rows: int):
     """Per text: size and fingerprint of its set, and the keys of its bands."""
 
     def run(batches):
         for batch in batches:
             texts = batch["text"].tolist()
-            for at, upto in _sliced(texts):
+            for at, upto in slices(texts, 8_000_000):
                 sets = shingle_sets(texts[at:upto], width)
                 values = signatures(sets, bands * rows).reshape(len(sets), bands, rows)
                 keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), bands)).copy()
@@ -115,7 +104,7 @@ def _candidate_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             texts = batch["text"].tolist()
-            for at, upto in _sliced(texts):
+            for at, upto in slices(texts, 8_000_000):
                 sets = [s.view(np.int64) for s in shingle_sets(texts[at:upto], width)]
                 yield pd.DataFrame({"node": batch["doc_id"].iloc[at:upto], "shingles": sets})
 

@@ -1,7 +1,7 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-Words score by how much likelier they are in toxic texts; every other word costs
-a little, so a high-scoring run of words is a toxic passage.  One linear scan
+Words and word stems score by how much likelier they are in toxic texts; every
+other word costs a little, so a high-scoring run of words is a toxic passage.  One linear scan
 finds all such segments.  How high a segment scores by chance follows an
 extreme-value law, which makes texts of all lengths comparable.
 """
@@ -16,13 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.words import ALNUM, word_hashes
+from larkspur.llm.words import ALNUM, slices, stem_hashes
 from larkspur.sources.tables import read_table
 
 MAX_DOCUMENTS = 20_000
 PRIOR_DOCUMENTS = 30.0
 GAP_COST = 0.1
 MIN_Z = 3.0
+#: Word beginnings of so many bytes score too; inflected and compound words share them.
+STEMS = (4, 5, 6, 7, 8)
+#: Further uses of a word in one text say nothing new about other texts.
+MAX_USES = 5
 
 
 def maximal_segments(at: list[int], score: list[float], gap_cost: float) -> list[tuple[int, int, float]]:
@@ -61,14 +65,26 @@ class ToxicityModel:
 
     def segments(self, texts: list[bytes]) -> list[list[tuple[int, int, float]]]:
         """For each text its significant passages: first word, last word, and -ln of the expected number by chance."""
-        hashes, offsets = word_hashes(texts, ALNUM)
-        if not len(self.words) or not len(hashes):
+        out: list[list[tuple[int, int, float]]] = []
+        for at, upto in slices(texts, 4_000_000):
+            out += self._scan(texts[at:upto])
+        return out
+
+    def _scan(self, texts: list[bytes]) -> list[list[tuple[int, int, float]]]:
+        hashes, offsets = stem_hashes(texts, ALNUM, STEMS)
+        if not len(self.words) or not hashes.shape[1]:
             return [[] for _ in texts]
-        spot = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        hit = np.flatnonzero(self.words[spot] == hashes)
-        scores = self.scores[spot[hit]]
-        cuts = np.searchsorted(hit, offsets)
-        out = []
+        # A word scores as its best-scoring stem; a bitmap of low bits rules most stems out.
+        low = np.zeros(1 << 16, bool)
+        low[self.words & np.uint64(0xFFFF)] = True
+        best = np.zeros(hashes.shape[1])
+        for row in hashes:
+            maybe = np.flatnonzero(low[row & np.uint64(0xFFFF)])
+            spot = np.minimum(np.searchsorted(self.words, row[maybe]), len(self.words) - 1)
+            known = self.words[spot] == row[maybe]
+            best[maybe[known]] = np.maximum(best[maybe[known]], self.scores[spot[known]])
+        hit = np.flatnonzero(best)
+        scores, cuts, out = best[hit], np.searchsorted(hit, offsets), []
         for i in range(len(texts)):
             a, b = cuts[i], cuts[i + 1]
             if a == b:
@@ -113,10 +129,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def count(batches):
         for batch in batches:
             for y, part in batch.groupby("y"):
-                hashes, offsets = word_hashes(part["text"].tolist(), ALNUM)
-                each = [np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
-                word, n = np.unique(np.concatenate(each), return_counts=True)
-                yield pd.DataFrame({"y": y, "word": np.append(word.view(np.int64), 0), "n": np.append(n, len(part))})
+                texts = part["text"].tolist()
+                for at, upto in slices(texts, 4_000_000):
+                    hashes, offsets = stem_hashes(texts[at:upto], ALNUM, STEMS)
+                    each = [np.unique(hashes[:, a:b], return_counts=True) for a, b in zip(offsets, offsets[1:], strict=False)]
+                    word, where = np.unique(np.concatenate([w for w, _ in each]), return_inverse=True)
+                    n = np.bincount(where, np.concatenate([np.minimum(c, MAX_USES) for _, c in each])).astype(np.int64)
+                    real = word != 0
+                    # Word 0 stands for the number of texts.
+                    yield pd.DataFrame({"y": y, "word": np.append(word[real].view(np.int64), 0), "n": np.append(n[real], upto - at)})
 
     rows = sample.groupBy("key").agg(F.min("y").alias("y"), F.first("text").alias("text")).select("y", "text")
     counted = rows.mapInPandas(count, "y int, word long, n long").groupBy("word").agg(F.sum(F.col("n") * F.col("y")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("y"))).alias("clean"))
@@ -126,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         base = math.log((n1 + 1e-3) / (n0 + 1e-3))
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, np.array([base, 0.0, 0.0]))
     prior = PRIOR_DOCUMENTS * (F.col("toxic") + F.col("clean")) / (n1 + n0)
-    odds = lambda n, total: F.log((F.col(n) + prior) / (total + PRIOR_DOCUMENTS - F.col(n)))
+    odds = lambda n, total: F.log((F.col(n) + prior) / (total + PRIOR_DOCUMENTS))
     scored = counted.where("word != 0 and toxic >= 3").select(
         "word", "clean", (odds("toxic", n1) - odds("clean", n0)).alias("score"), F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error")
     )

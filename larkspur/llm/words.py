@@ -45,8 +45,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _known_powers[size]
 
 
-def _hash_buffer(data: bytes, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """Start offsets and hashes of the words of one buffer."""
+def _hash_buffer(data: bytes, alphabet: Alphabet, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Start offsets of the words of one buffer; a row of hashes for whole words and one for each prefix length."""
     raw = np.frombuffer(data, np.uint8)
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = alphabet.inside[raw]
@@ -56,7 +56,13 @@ def _hash_buffer(data: bytes, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarra
     up, down = _powers(size)
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(alphabet.value[raw] * up[: len(raw)], out=total[1:])
-    return starts, mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = np.zeros((1 + len(prefixes), len(starts)), np.uint64)
+    hashes[0] = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for row, length in zip(hashes[1:], prefixes, strict=True):
+        longer = np.flatnonzero(ends - starts > length)
+        begin = starts[longer]
+        row[longer] = mix((total[begin + length] - total[begin]) * down[begin] + np.uint64(length))
+    return starts, hashes
 
 
 def _pieces(text: bytes, alphabet: Alphabet):
@@ -74,14 +80,35 @@ def _pieces(text: bytes, alphabet: Alphabet):
     yield text[at:]
 
 
+def slices(texts: list, size: int):
+    """Consecutive ranges of a batch with about ``size`` bytes each."""
+    at = 0
+    while at < len(texts):
+        upto, held = at, 0
+        while upto < len(texts) and held < size:
+            held += len(texts[upto])
+            upto += 1
+        yield at, upto
+        at = upto
+
+
 def word_hashes(texts: list[bytes], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the offsets of each text's words in them."""
+    hashes, offsets = stem_hashes(texts, alphabet, ())
+    return hashes[0], offsets
+
+
+def stem_hashes(texts: list[bytes], alphabet: Alphabet, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes`, with a further row of hashes for each prefix length in bytes.
+
+    A prefix hashes like the word it spells, and to 0 where the word isn't longer.
+    """
     hashes, counts, held, size = [], np.zeros(len(texts) + 1, np.int64), [], 0
 
     def flush():
         if held:
             lengths = np.array([len(texts[i]) + 1 for i in held])
-            starts, found = _hash_buffer(alphabet.gap.join([texts[i] for i in held]), alphabet)
+            starts, found = _hash_buffer(alphabet.gap.join([texts[i] for i in held]), alphabet, prefixes)
             counts[np.array(held) + 1] = np.bincount(np.searchsorted(np.cumsum(lengths), starts, "right"), minlength=len(held))
             hashes.append(found)
             held.clear()
@@ -91,8 +118,8 @@ def word_hashes(texts: list[bytes], alphabet: Alphabet) -> tuple[np.ndarray, np.
             flush()
             size = 0
             for piece in _pieces(text, alphabet):
-                found = _hash_buffer(piece, alphabet)[1]
-                counts[i + 1] += len(found)
+                found = _hash_buffer(piece, alphabet, prefixes)[1]
+                counts[i + 1] += found.shape[1]
                 hashes.append(found)
             continue
         held.append(i)
@@ -101,4 +128,4 @@ def word_hashes(texts: list[bytes], alphabet: Alphabet) -> tuple[np.ndarray, np.
             flush()
             size = 0
     flush()
-    return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), np.cumsum(counts)
+    return (np.concatenate(hashes, axis=1) if hashes else np.zeros((1 + len(prefixes), 0), np.uint64)), np.cumsum(counts)
