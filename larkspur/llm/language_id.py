@@ -168,5 +168,6 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0
     Texts without letters go, and those of which the best language contains less
     than ``min_score`` of the n-grams; the columns stay as they are.
     """
-    judged = identify(docs.withColumn("_text", F.col("text")), model, "_text")
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(docs.columns)
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    judged = identify(plain, model, plain.columns[docs.columns.index("text")])
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(plain.columns).toDF(*docs.columns)

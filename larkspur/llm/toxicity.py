@@ -226,5 +226,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with their own columns."""
-    judged = score_toxicity(docs.select(F.struct("*").alias("row"), F.col("text")), model)
-    return judged.where(F.col("score") < limit).select("row.*")
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    judged = score_toxicity(plain, model, plain.columns[docs.columns.index("text")])
+    return judged.where(F.col("score") < limit).select(plain.columns).toDF(*docs.columns)
