@@ -24,7 +24,7 @@ _FIELDS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer whose tokens never span white space.
+    """Ids of whole texts from a tokenizer whose tokens span neither white space nor the end of a word.
 
     Words repeat a lot, so each is encoded once and remembered; the memory is
     emptied at ``limit`` words, and very long words aren't kept.
@@ -35,6 +35,24 @@ class WordTokenizer:
 
         self.encoder, self.known, self.limit = Tokenizer.from_file(path), {}, limit
 
+    def _learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        for at in range(0, len(letters), 2_000):
+            part = letters[at : at + 2_000]
+            # One call for many words; the tokenizer numbers the units it found.
+            whole = self.encoder.encode("\n".join(part), add_special_tokens=False)
+            cuts = np.flatnonzero(np.diff(whole.word_ids)) + 1
+            if len(cuts) + 1 != len(part):
+                self._encode_singly(part)
+                continue
+            ids, ends = np.array(whole.ids, "<u4").tobytes(), [0, *(4 * cuts).tolist(), 4 * len(whole.ids)]
+            self.known.update(zip(part, map(ids.__getitem__, map(slice, ends, ends[1:])), strict=False))
+        self._encode_singly([w for w in words if not w.isalpha()])
+
+    def _encode_singly(self, words: list[str]) -> None:
+        found = self.encoder.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, followed by ``end``."""
         # Only blanks that every Unicode version counts as white space; the tokenizer splits the rest.
@@ -43,12 +61,15 @@ class WordTokenizer:
             self.known.clear()
         known = self.known
         new = [w for w in set().union(*words) if w not in known]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in self.encoder.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+        # A full stop or comma after a word is a unit of its own.
+        stems = {w: stem for w in new if w[-1:] in (".", ",") and (stem := w.rstrip(".,"))[-1:].isalpha()}
+        units = {*stems.values(), *(w[len(stem) :] for w, stem in stems.items()), *(w for w in new if w not in stems)}
+        self._learn([u for u in units if u not in known])
+        for w, stem in stems.items():
+            known[w] = known[stem] + known[w[len(stem) :]]
         last = np.array([end], "<u4").tobytes()
         out = [np.frombuffer(b"".join([*map(known.__getitem__, w), last]), "<u4") for w in words]
-        for w in new:
+        for w in {*new, *units}:
             if len(w) > 64:
                 del known[w]
         return out
@@ -156,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     """Where each token of each document goes: one row per piece.
 
     ``tokenizer`` is a tokenizers JSON file that every executor can read and whose
-    tokens don't span white space; ``end`` is the id that closes a document, so a
+    tokens span neither white space nor the end of a word; ``end`` is the id that closes a document, so a
     null or empty text is that id alone.  Pieces have ``doc_id``, ``start`` (ids of
     the document before it), ``length``, ``ids_crc32`` of the ids as little-endian
     32-bit numbers, ``doc_tokens``, ``sequence_id`` and ``offset``.  Sequences hold
