@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,14 @@ def _downwards(links: DataFrame) -> DataFrame:
 def _state(edges: DataFrame) -> tuple:
     """Row count and an order-free checksum."""
     return tuple(edges.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first())
+
+
+def smallest_linked(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spread the smallest id over a block of links, given as a matrix of rows by columns."""
+    top = np.iinfo(np.int64).max
+    while True:
+        new_columns = np.minimum(columns, np.where(linked, rows[:, None], top).min(axis=0, initial=top))
+        new_rows = np.minimum(rows, np.where(linked, new_columns[None, :], top).min(axis=1, initial=top))
+        if (new_columns == columns).all() and (new_rows == rows).all():
+            return rows, columns
+        rows, columns = new_rows, new_columns

@@ -2,8 +2,8 @@
 
 Two permutations make all signature values: the first scatters a text's word
 shingles, the second is applied after shifting them by 0, 1, 2 ... places.  Texts
-that agree on a band of values are candidates; each candidate link is confirmed
-on the full shingle sets before it joins two texts.
+that agree on a band of values are candidates.  Candidates that hang together are
+compared on their full shingle sets, large groups of them block by block.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.components import connected_components
+from larkspur.llm.components import connected_components, smallest_linked
 from larkspur.llm.storage import stored
 from larkspur.llm.words import SPACED, mix, slices, word_hashes
 from larkspur.sources.tables import read_table
 
 BANDS = 24
 BAND_ROWS = 4
-#: Rounds in which each text is compared with one leader per round; what is open then is compared pair by pair.
-LEADER_ROUNDS = 3
+#: Shingles of one block of texts that are compared in one task; each text counts ``TEXT_WEIGHT`` more.
+BLOCK_SHINGLES = 1_000_000
+TEXT_WEIGHT = 500
+#: Shingles that fewer texts of a block share are counted pair by pair, others by a matrix product.
+_COMMON = 32
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -98,18 +101,69 @@ def _describe(width: int, bands: int, rows: int):
     return run
 
 
-def _candidate_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of the texts that have a candidate partner."""
+def _with_sets(width: int):
+    """Replace texts by the sorted hashes of their shingles."""
 
     def run(batches):
         for batch in batches:
             texts = batch["text"].tolist()
             for at, upto in slices(texts, 8_000_000):
                 sets = [s.view(np.int64) for s in shingle_sets(texts[at:upto], width)]
-                yield pd.DataFrame({"node": batch["doc_id"].iloc[at:upto], "shingles": sets})
+                yield batch.iloc[at:upto].drop(columns="text").assign(shingles=sets)
 
-    found = docs.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    return found.mapInPandas(run, "node long, shingles array<long>")
+    return run
+
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set on the left with every set on the right."""
+    total = np.zeros((len(left), len(right)), np.int32)
+    rows, columns = (np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right))
+    _, place = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    a, b = place[: len(rows)], place[len(rows) :]
+    uses_a, uses_b = (np.bincount(x, minlength=place.max() + 1) for x in (a, b))
+    common = np.flatnonzero(np.minimum(uses_a, uses_b) >= _COMMON)
+    for at in range(0, len(common), 2_048):
+        spot = np.full(len(uses_a), -1)
+        spot[common[at : at + 2_048]] = np.arange(len(common[at : at + 2_048]))
+        sides = []
+        for keys, row, n in ((a, rows, len(left)), (b, columns, len(right))):
+            here = spot[keys] >= 0
+            side = np.zeros((n, 2_048), np.float32)
+            side[row[here], spot[keys[here]]] = 1
+            sides.append(side)
+        total += (sides[0] @ sides[1].T).astype(np.int32)
+    rare = (np.minimum(uses_a, uses_b) > 0) & (np.minimum(uses_a, uses_b) < _COMMON)
+    order = np.argsort(b, kind="stable")
+    starts = np.cumsum(uses_b) - uses_b
+    mine = np.flatnonzero(rare[a])
+    ends = np.cumsum(uses_b[a[mine]])
+    at = 0
+    while at < len(mine):  # a few million pairs at a time
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 4_000_000, "right")))
+        part = a[mine[at:upto]]
+        n = uses_b[part]
+        partner = columns[order[np.repeat(starts[part], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]]
+        total += np.bincount(np.repeat(rows[mine[at:upto]], n) * len(right) + partner, minlength=total.size).reshape(total.shape).astype(np.int32)
+        at = upto
+    return total
+
+
+def _confirm(percent: int):
+    """Links of one pair of blocks, each text to the smallest id it hangs together with."""
+
+    def join(part: pd.DataFrame) -> pd.DataFrame:
+        first = part["own"] == part["i"].iloc[0]
+        left, right = part[first], part if first.all() else part[~first]
+        if not len(left) or len(part) < 2:
+            return pd.DataFrame({"a": [], "b": []})
+        a, b = (side["node"].to_numpy() for side in (left, right))
+        both = shared_shingles(left["shingles"].tolist(), right["shingles"].tolist())
+        union = left["shingles"].str.len().to_numpy()[:, None] + right["shingles"].str.len().to_numpy()[None, :] - both
+        root_a, root_b = smallest_linked(100 * both.astype(np.int64) >= percent * union, a, b)
+        links = pd.DataFrame({"a": np.concatenate([a, b]), "b": np.concatenate([root_a, root_b])})
+        return links[links["a"] != links["b"]]
+
+    return join
 
 
 def near_duplicates(
@@ -132,52 +186,31 @@ def near_duplicates(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
     spread = nodes.select("node", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.sum(F.col("node").cast("decimal(20,0)")).alias("total")).where("size > 1")
-    # Bands that hold the same texts are kept once.
-    shared = shared.groupBy("size", "low", "total").agg(F.min("band").alias("band")).select("band")
-    members = stored(spread.join(shared, "band").distinct(), "bands")
+    shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("a")).where("size > 1")
+    candidates = connected_components(spread.join(shared, "band").select("a", F.col("node").alias("b")))
     copies = described.where("content is not null and doc_id is not null").join(nodes.select("content", "node"), "content").select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
-    links = stored(_confirmed_links(source, members, width, percent), "links")
+    links = stored(_confirmed_links(source, nodes.select("node", "n").join(candidates, "node"), width, percent), "links")
     groups = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     placed = described.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return placed.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _confirmed_links(source: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that connect all texts of ``members`` whose sets are alike enough."""
-    spark = source.sparkSession
-    sets = stored(_candidate_sets(source, members.select("node").distinct(), width), "shingles")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        union = F.size("a_set") + F.size("b_set") - both
-        return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * both >= percent * union).select("a", "b").distinct()
-
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    group = members.select("node").distinct().withColumn("component", F.col("node"))
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = members.join(group, "node")
-        split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "component")).alias("top")).where("x != y")
-        open_rows = placed.join(split, "band")
-        if turn < LEADER_ROUNDS:
-            # One leader per text and round keeps the pairs of a large group in proportion to its size.
-            pairs = open_rows.where("component != top.component").groupBy(F.col("node").alias("b")).agg(F.min("top.node").alias("a"))
-        else:
-            left, right = (open_rows.select("band", F.col("node").alias(x), F.col("component").alias(f"{x}_in")) for x in "ab")
-            pairs = left.join(right, "band").where("a < b and a_in != b_in")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if turn < LEADER_ROUNDS and pairs.isEmpty():
-            continue
-        found = stored(confirm(pairs), "links")
-        links, tried = links.unionByName(found), tried.unionByName(pairs)
-        if turn < LEADER_ROUNDS:
-            merged = connected_components(links)
-            group = stored(members.select("node").distinct().join(merged, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "groups")
-    return links
+def _confirmed_links(source: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all texts of each candidate group whose sets are alike enough."""
+    weight = F.col("n") + TEXT_WEIGHT
+    sized = candidates.groupBy("component").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"), F.sum(weight).alias("weight"))
+    sized = stored(sized, "groups")
+    # Groups that fit in one block share tasks with others.
+    small = sized.where("blocks = 1").agg(F.sum("weight")).first()[0] or 0
+    tasks = -(-small // BLOCK_SHINGLES)
+    group = F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(max(1, tasks)))).otherwise(F.col("component"))
+    placed = candidates.join(sized, "component").select(F.col("node").alias("doc_id"), group.alias("group"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own"))
+    sets = source.join(placed, "doc_id").withColumnRenamed("doc_id", "node").select("node", "group", "blocks", "own", "text")
+    sets = sets.mapInPandas(_with_sets(width), "node long, group long, blocks long, own long, shingles array<long>")
+    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = met.select("node", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "shingles")
+    return pairs.groupBy("group", "i", "j").applyInPandas(_confirm(percent), "a long, b long")
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

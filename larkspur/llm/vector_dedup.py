@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.components import connected_components
+from larkspur.llm.components import connected_components, smallest_linked
 from larkspur.llm.storage import stored
 from larkspur.llm.vectors import unit_rows, usable
 from larkspur.sources.tables import read_table
@@ -76,14 +76,7 @@ def _join_block(threshold: float):
         if not len(some_l):
             return empty
         close, l_id, r_id, links = close[np.ix_(some_l, some_r)], l_id[some_l], r_id[some_r], links[some_l]
-        l_root, r_root = l_id.copy(), r_id.copy()
-        top = np.iinfo(np.int64).max
-        while True:  # the smallest id spreads over the links of this block
-            r_new = np.minimum(r_root, np.where(close, l_root[:, None], top).min(axis=0))
-            l_new = np.minimum(l_root, np.where(close, r_new[None, :], top).min(axis=1))
-            if (r_new == r_root).all() and (l_new == l_root).all():
-                break
-            l_root, r_root = l_new, r_new
+        l_root, r_root = smallest_linked(close, l_id, r_id)
         return pd.DataFrame({"rep": np.concatenate([l_id, r_id]), "links": np.concatenate([links, 0 * r_id]), "root": np.concatenate([l_root, r_root])})
 
     return join
