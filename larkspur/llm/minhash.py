@@ -85,7 +85,7 @@ def _describe(width: int, bands: int, rows: int):
     def run(batches):
         for batch in batches:
             texts = batch["text"].tolist()
-            for at, upto in slices(texts, 8_000_000):
+            for at, upto in slices(texts, 2_000_000):
                 sets = shingle_sets(texts[at:upto], width)
                 values = signatures(sets, bands * rows).reshape(len(sets), bands, rows)
                 keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), bands)).copy()
@@ -107,7 +107,7 @@ def _with_sets(width: int):
     def run(batches):
         for batch in batches:
             texts = batch["text"].tolist()
-            for at, upto in slices(texts, 8_000_000):
+            for at, upto in slices(texts, 2_000_000):
                 sets = [s.view(np.int64) for s in shingle_sets(texts[at:upto], width)]
                 yield batch.iloc[at:upto].drop(columns="text").assign(shingles=sets)
 

@@ -30,7 +30,7 @@ class WordTokenizer:
     emptied at ``limit`` words, and very long words aren't kept.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.encoder, self.known, self.limit = Tokenizer.from_file(path), {}, limit
