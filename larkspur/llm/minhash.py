@@ -42,7 +42,8 @@ def _permute(x: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct ``width``-word shingles of each text."""
     words, offsets = word_hashes(texts, SPACED)
-    odd = [np.uint64(0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64)) for i in range(width)]
+    # Unrelated odd factors; with related ones, words in another order could sum up to the same.
+    odd = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     run = max(0, len(words) - width + 1)
     shingles = np.zeros(run, np.uint64)
     for i in range(width):
