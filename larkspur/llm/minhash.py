@@ -23,7 +23,7 @@ from larkspur.sources.tables import read_table
 BANDS = 24
 BAND_ROWS = 4
 #: Shingles of one block of texts that are compared in one task; each text counts ``TEXT_WEIGHT`` more.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 250_000
 TEXT_WEIGHT = 500
 #: Shingles that fewer texts of a block share are counted pair by pair, others by a matrix product.
 _COMMON = 32
