@@ -132,3 +132,16 @@ def test_generators_follow_their_input_rows(spark):
     points = labelled_points(ids, "rid", d=2, classes=3, seed=1)
     assert {r["label"] for r in points.select("label").distinct().collect()} == {0, 1, 2}
     assert sorted(points.collect()) == sorted(labelled_points(ids.repartition(3), "rid", d=2, classes=3, seed=1).collect())
+
+
+def test_ranks_hold_over_many_ranges_with_text(spark, monkeypatch):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from larkspur.operators import selection
+
+    monkeypatch.setattr(selection, "ROWS_PER_RANGE", 2_000)
+    rows = spark.range(30_000).select(F.xxhash64("id").alias("key"), (F.col("id") % 3).alias("label"), F.repeat(F.lit("text "), 20).alias("text"))
+    plain = F.row_number().over(Window.partitionBy("label").orderBy("key")) - 1
+    ranked = selection.rank_within(rows, "label", "key").withColumn("expected", plain)
+    assert ranked.where("_rank != expected").count() == 0 and ranked.count() == 30_000
