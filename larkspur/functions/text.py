@@ -30,6 +30,11 @@ def words_and_gaps(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0), F.array().cast("array<string>"))
 
 
+def blank_separated(text: Column) -> Column:
+    """The pieces of ``text`` when only white space separates words, in order."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(r"(?U)\s+|\S+"), 0), F.array().cast("array<string>"))
+
+
 def is_word(piece: Column) -> Column:
     return piece.rlike("^" + WORD_PATTERN + "$")
 

@@ -9,9 +9,11 @@ regrouping after an explode needs no further exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import blank_separated, code_points, tokens
+from larkspur.operators import context_marks as CM
 from larkspur.operators import diacritics as D
 from larkspur.session import work_dir
 from larkspur.sources.dictionary import parse_variant_lines
@@ -126,69 +128,54 @@ def write_restored_text(spark: SparkSession, root: str, out: str | None = None)
     return read_documents(spark, out)
 
 
-def _candidate_contexts(paragraphs: DataFrame, k: int = 5) -> DataFrame:
-    """Context windows of candidate letters: para_id, pos, letter (lower-cased plain), context, mark."""
-    ctx = D.char_context(paragraphs, k=k)
-    labels = D.mark_labels(paragraphs).select("para_id", "pos", "plain_ch")
-    joined = ctx.join(labels, on=["para_id", "pos"])
-    letter = F.lower(F.col("plain_ch"))
-    return joined.where(letter.isin(*list(D.CANDIDATE_LETTERS))).select(
-        "para_id", "pos", letter.alias("letter"), "plain_ch", "context", "mark")
-
-
-def _restore_with_marks(test: DataFrame, predicted: DataFrame) -> DataFrame:
-    """Apply predicted marks to candidate positions of the test paragraphs and reassemble them."""
-    chars = D.mark_labels(test).join(predicted, on=["para_id", "pos"], how="left")
-    marked = chars.withColumn("restored_ch", D.marked_letter(F.col("plain_ch"), F.coalesce(F.col("predicted"), F.lit(0))))
-    return D.assemble_characters(marked, "para_id", "pos", "restored_ch", "restored")
-
-
-def _restore(spark: SparkSession, root: str, per_letter: bool, out: str | None) -> tuple[DataFrame, DataFrame]:
-    from larkspur.operators import context_bayes as CB
-
-    paragraphs = stripped_paragraphs(spark, root).repartition("para_id")
-    train = _candidate_contexts(paragraphs.where(F.col("split") == "train"))
-    test_paras = paragraphs.where(F.col("split") == "test")
-    test = _candidate_contexts(test_paras)
-    group = F.col("letter") if per_letter else F.lit("all")
-    model = CB.fit(train.withColumn("group", group).withColumnRenamed("mark", "label"))
-    out = out or work_dir(spark, "restore_per_letter" if per_letter else "restore_global")
-    for name, table in model.items():
-        table.write.mode("overwrite").parquet(f"{out}/model/{name}")
-    saved = {name: spark.read.parquet(f"{out}/model/{name}") for name in model}
-    predicted = CB.predict(saved, test.withColumn("group", group), ["para_id", "pos"])
-    restored = _restore_with_marks(test_paras, predicted)
-    letter_acc = test.join(predicted, on=["para_id", "pos"]).agg(
-        F.avg((F.col("predicted") == F.col("mark")).cast("double"))).first()[0]
-    word_acc = _word_accuracy(restored, test_paras)
-    spark.createDataFrame([(letter_acc, word_acc)], "letter_accuracy double, word_accuracy double").write.mode(
-        "overwrite").parquet(f"{out}/report")
-    return restored, test_paras
-
-
-def _word_accuracy(restored: DataFrame, test_paras: DataFrame) -> float:
-    """Share of test words restored exactly, over all test words."""
-    pairs = restored.join(test_paras.select("para_id", "target"), on="para_id").select(
-        F.explode(F.arrays_zip(D.tokens(F.col("restored")).alias("r"), D.tokens(F.col("target")).alias("t"))).alias("z"))
-    return pairs.agg(F.avg((F.col("z.r") == F.col("z.t")).cast("double"))).first()[0]
+def _restore(spark: SparkSession, root: str, per_letter: bool, out: str) -> tuple[DataFrame, DataFrame]:
+    """Fit the mark model on the training paragraphs, save it, restore the test paragraphs and report how well."""
+    paragraphs = stripped_paragraphs(spark, root)
+    train, test = (paragraphs.where(F.col("split") == part) for part in ("train", "test"))
+    spellings = D.word_spellings(train).groupBy("plain", "word").agg(F.count(F.lit(1)).alias("n"))
+    CM.fit_marks(spellings, per_letter=per_letter).write.mode("overwrite").parquet(f"{out}/model")
+    spelled = CM.spell_words(spark.read.parquet(f"{out}/model"), D.word_spellings(test), per_letter=per_letter)
+    restored = D.restore_by_dictionary(test, spelled).select("para_id", "restored")
+    restored.write.mode("overwrite").parquet(f"{out}/letters")
+    restored = spark.read.parquet(f"{out}/letters")
+    restoration_quality(restored, test).write.mode("overwrite").parquet(f"{out}/report")
+    return restored, test
+
+
+def restoration_quality(restored: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: the shares of words and of letters that can carry a mark that equal their target."""
+
+    def equal(pieces, kept=None) -> Column:
+        pairs = F.arrays_zip(pieces(F.col("restored")).alias("r"), pieces(F.col("target")).alias("t"))
+        pairs = F.filter(pairs, kept) if kept else pairs
+        return F.struct(F.size(F.filter(pairs, lambda z: z["r"] == z["t"])).alias("right"), F.size(pairs).alias("all"))
+
+    can_carry = lambda z: F.lower(D.strip_marks(z["t"])).isin(*D.CANDIDATE_LETTERS)
+    scored = restored.join(test.select("para_id", "target"), "para_id").select(
+        equal(tokens).alias("word"), equal(code_points, can_carry).alias("letter"))
+    return scored.agg(*[F.try_divide(F.sum(f"{x}.right"), F.sum(f"{x}.all")).alias(f"{x}_accuracy") for x in ("letter", "word")])
 
 
 def restore_per_letter(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One naive Bayes model per candidate letter over one-hot context windows; restored test paragraphs."""
-    return _restore(spark, root, per_letter=True, out=out)[0]
+    """Test paragraphs restored by one model per letter that can carry a mark."""
+    return _restore(spark, root, True, out or work_dir(spark, "restore_per_letter"))[0]
 
 
 def restore_global_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One model for all candidate letters (the centre letter is part of the window); restored test paragraphs."""
-    return _restore(spark, root, per_letter=False, out=out)[0]
+    """Test paragraphs restored by a single model; the letter is part of its window."""
+    return _restore(spark, root, False, out or work_dir(spark, "restore_global"))[0]
 
 
 def restore_with_dictionary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-letter restoration, then every word through the dictionary gate; restored text written out."""
+    """Per-letter restoration, then every word between white space through the dictionary gate.
+
+    The result is written to ``out``/restored and its quality to ``out``/gated_report.
+    """
     out = out or work_dir(spark, "restore_with_dictionary")
-    restored, test_paras = _restore(spark, root, per_letter=True, out=out)
-    aligned = test_paras.join(restored, on="para_id")
-    gated = D.gate_words(D.aligned_pieces(aligned, "restored"), parse_variant_dictionary(spark, root))
-    result = gated.select("para_id", F.col("gated").alias("restored"))
-    result.write.mode("overwrite").parquet(f"{out}/restored")
-    return spark.read.parquet(f"{out}/restored")
+    restored, test = _restore(spark, root, True, out)
+    pieces = D.aligned_pieces(test.join(restored, "para_id"), "restored", blank_separated)
+    gated = D.gate_words(pieces, parse_variant_dictionary(spark, root))
+    gated.select("para_id", F.col("gated").alias("restored")).write.mode("overwrite").parquet(f"{out}/restored")
+    result = spark.read.parquet(f"{out}/restored")
+    restoration_quality(result, test).write.mode("overwrite").parquet(f"{out}/gated_report")
+    return result

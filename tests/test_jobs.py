@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.operators.diacritics import strip_marks
 from larkspur.oracle import compare, duckdb_rows
 from larkspur.plans import accent, edits, essays, patients, posts, thyroid
 
@@ -45,14 +46,33 @@ def test_apply_marks_inverts_labelling(spark, small):
     assert restored.count() == target.count()
 
 
-def test_restoration_keeps_length_and_plain_letters(spark, small):
-    plain = accent.strip_diacritics(spark, small).select("para_id", "plain")
-    for job in (accent.restore_by_top_variant, accent.restore_global_model, accent.restore_with_dictionary):
-        out = job(spark, small).join(plain, "para_id")
-        assert out.where(F.length("restored") != F.length("plain")).count() == 0
-        from larkspur.operators.diacritics import strip_marks
-
-        assert out.where(strip_marks(F.col("restored")) != F.col("plain")).count() == 0
+def test_restoration_changes_marks_only_and_beats_plain_text(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    test = accent.stripped_paragraphs(spark, root).where("split = 'test'").cache()
+    score = lambda df: accent.restoration_quality(df.select("para_id", "restored"), test).first()
+    plain = score(test.withColumn("restored", F.col("plain")))
+    top = score(accent.restore_by_top_variant(spark, root))
+    for job in (accent.restore_per_letter, accent.restore_global_model):
+        out = job(spark, root, out=os.path.join(scratch, job.__name__))
+        assert out.count() == test.count() > 0
+        both = out.join(test, "para_id")
+        assert both.where((F.length("restored") != F.length("plain")) | (strip_marks(F.col("restored")) != F.col("plain"))).count() == 0
+        assert score(out)["letter_accuracy"] > plain["letter_accuracy"]
+        assert score(out)["word_accuracy"] >= 0.9 * top["word_accuracy"]
+
+
+def test_gated_restoration_has_only_plain_or_listed_words(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    listed = {r["plain"]: set(r["variants"]) for r in accent.parse_variant_dictionary(spark, root).collect()}
+    plain = {r["para_id"]: r["plain"] for r in accent.strip_diacritics(spark, root).collect()}
+    rows = accent.restore_with_dictionary(spark, root, out=scratch).collect()
+    changed = 0
+    for r in rows:
+        words, bare = r["restored"].split(), plain[r["para_id"]].split()
+        assert len(words) == len(bare)
+        assert all(w == b or w in listed.get(b, ()) for w, b in zip(words, bare, strict=True))
+        changed += words != bare
+    assert changed > 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
