@@ -66,11 +66,16 @@ def moments(df: DataFrame, features: str, label: str, d: int, centre: tuple[np.n
 def solve_ridge(m: Moments, alpha: float = 0.0) -> tuple[np.ndarray, float]:
     """w, b minimising sum (y - x.w - b)^2 + alpha |w|^2; the intercept is not penalised.
 
-    With alpha = 0 and a singular system, w is the least-norm solution.
+    With alpha = 0 and a singular system, (w, b) is the solution of least norm, b included.
     """
     mx, my, xx, xy = m.centred()
     if alpha == 0.0:
         w = np.linalg.pinv(xx, rcond=1e-13, hermitian=True) @ xy
+        size, axes = np.linalg.eigh(xx)
+        free = axes[:, np.abs(size) <= 1e-13 * np.abs(size).max()]
+        # Moving w along a free axis changes only b; this is the step with the smallest |w|^2 + b^2.
+        slope = free.T @ mx
+        w = w + free @ slope * (my - float(mx @ w)) / (1.0 + float(slope @ slope))
     else:
         w = np.linalg.solve(xx + alpha * np.eye(len(xy)), xy)
     return w, my - float(mx @ w)

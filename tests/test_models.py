@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +187,28 @@ def test_sharded_sgd_mixes_shards_and_fits(spark):
         assert np.allclose(params[0], [1.5, -2.0, 0.5, 0.7], atol=0.05)
     mse = history.sort_values("epoch")["sq_error"] / history.sort_values("epoch")["n"]
     assert mse.iloc[-1] < mse.iloc[0]
+
+
+def test_singular_least_squares_takes_the_smallest_weights_and_bias(spark):
+    x = [[1.0, 2.0], [2.0, 3.0], [4.0, 5.0], [7.0, 8.0]]  # the second column is the first plus one
+    y = [3.0, 4.0, 7.0, 9.0]
+    df = spark.createDataFrame(list(zip(x, y, strict=True)), "x array<double>, y double")
+    w, b = L.solve_ridge(L.moments(df, "x", "y", 2, L.feature_means(df, "x", "y", 2)))
+    best = np.linalg.lstsq(np.column_stack([x, np.ones(4)]), np.array(y), rcond=None)[0]
+    assert np.allclose([*w, b], best)
+
+
+def test_every_local_epoch_visits_all_rows_once():
+    seen = []
+
+    class Counting(G.Softmax):
+        def grads(self, params, x, y):
+            seen.extend(x[:, 0].tolist())
+            return super().grads(params, x, y)
+
+    model = Counting(2)
+    params = model.init(1, np.random.default_rng(0))
+    rows = pd.DataFrame({"_id": range(5), "_x": [[float(i)] for i in range(5)], "_y": [0, 1, 0, 1, 0], "_split": "train", "_order": 0.5})
+    cfg = G.SGDConfig(epochs=1, batch_size=2, lr=0.1, local_epochs=3)
+    G._shard_runner(model, cfg, params, G._flatten(params), None, 0, True, "train", False)(rows)
+    assert [sorted(seen[i : i + 5]) for i in (0, 5, 10)] == [[0.0, 1.0, 2.0, 3.0, 4.0]] * 3 and len(seen) == 15
