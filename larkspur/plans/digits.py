@@ -24,6 +24,7 @@ from larkspur.operators import cluster as CL
 from larkspur.operators import decomposition as DC
 from larkspur.operators import features as FT
 from larkspur.operators import gradient as G
+from larkspur.operators import svm as SV
 from larkspur.operators import tuning as TU
 from larkspur.operators.selection import stratified_folds
 from larkspur.operators.neighbors import dense_knn, rbf_kernel_sums
@@ -168,6 +169,10 @@ def digit_pca_project(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return DC.project(scaled, "features", comps, ["image_id"])
 
 
+#: Projected rows that one task of the logistic solver reads.
+FIT_ROWS = 20_000
+
+
 class PcaLogistic:
     """Min-max scaling, projection on leading components, multinomial logistic regression (MLlib)."""
 
@@ -181,6 +186,8 @@ class PcaLogistic:
         self.components = np.array([v for _, _, v in DC.principal_components(cov, self.k)]).T
         projected = self._project(scaled, ["image_id", "label"])
         n = projected.count()
+        # Every step of the solver is a Spark job over these short rows, so its tasks should be few.
+        projected = projected.repartition(1 + n // FIT_ROWS)
         lr = LogisticRegression(family="multinomial", regParam=1.0 / (self.c * n), elasticNetParam=0.0,
                                 standardization=False, maxIter=200, featuresCol="x", labelCol="label")
         self.model = lr.fit(projected.withColumn("label", F.col("label").cast("double")))
@@ -219,12 +226,15 @@ def accuracy_of(pred: DataFrame) -> float:
 
 
 def digit_pca_logistic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Predict test images with scaling, 20-component PCA and logistic regression; report held-out accuracy."""
+    """Predict test images with scaling, 20-component PCA and logistic regression.
+
+    A tenth of the labelled images first measures the accuracy, which is reported; the saved model is then fitted on all.
+    """
     images = valid_images(spark, root)
     labelled = _train(images).where(F.col("label").isNotNull())
     fit_part, held = held_out_tenth(labelled)
-    model = PcaLogistic().fit(fit_part)
-    held_acc = accuracy_of(model.predict(held, ["image_id", "label"]))
+    held_acc = accuracy_of(PcaLogistic().fit(fit_part).predict(held, ["image_id", "label"]))
+    model = PcaLogistic().fit(labelled)
     out = out or work_dir(spark, "digit_pca_logistic")
     model.save(f"{out}/model")
     spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
@@ -282,8 +292,7 @@ def digit_parity_grid_search(spark: SparkSession, root: str, out: str | None = N
 
 def softmax_rows(images: DataFrame) -> DataFrame:
     """Labelled training images, min-max scaled, with a constant 1 last; a seeded fifth is 'test'."""
-    labelled = _train(images).where(F.col("label").isNotNull())
-    scaled = minmax_scaled(labelled, fit_on=labelled)
+    scaled = minmax_scaled(_train(images)).where(F.col("label").isNotNull())
     part = F.when(uniform(SEED, "digit_fifth", F.col("image_id")) < 0.2, "test").otherwise("train")
     return scaled.select("image_id", F.concat("features", F.array(F.lit(1.0))).alias("x"), "label", part.alias("part"))
 
@@ -354,9 +363,9 @@ class DigitNetwork:
         self.scale = [max(abs(a), abs(b)) or 1.0 for a, b in zip(lo, hi)]
         rows = labelled.select("image_id", FT.maxabs_scale(F.col("features"), lo, hi).alias("x"), "label",
                                F.lit("train").alias("part"))
-        # Ten local epochs per averaging round keep the number of Spark passes small.
-        cfg = G.SGDConfig(epochs=self.max_epochs // 10, batch_size=self.batch, lr=self.lr, seed=SEED, adam=True,
-                          local_epochs=10)
+        # Twenty local epochs per averaging round keep the number of Spark passes small.
+        cfg = G.SGDConfig(epochs=self.max_epochs // 20, batch_size=self.batch, lr=self.lr, seed=SEED, adam=True,
+                          local_epochs=20)
         self.params, self.history = G.train(rows, self._net(), cfg, id_col="image_id", features="x", split="part",
                                             stop=self._stop)
         return self
@@ -384,14 +393,16 @@ class DigitNetwork:
 
 
 def digit_mlp_train_predict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fit scaling and the network, save them, reload in a separate step and predict the test images."""
+    """Fit scaling and the network, save them, reload in a separate step and predict the test images.
+
+    A tenth of the labelled images first measures the accuracy, which is reported; the saved network is then fitted on all.
+    """
     images = valid_images(spark, root)
     labelled = _train(images).where(F.col("label").isNotNull())
     out = out or work_dir(spark, "digit_network")
     fit_part, held = held_out_tenth(labelled)
-    model = DigitNetwork().fit(fit_part)
-    held_acc = accuracy_of(model.predict(held, ["image_id", "label"]))
-    model.save(spark, f"{out}/model")
+    held_acc = accuracy_of(DigitNetwork().fit(fit_part).predict(held, ["image_id", "label"]))
+    DigitNetwork().fit(labelled).save(spark, f"{out}/model")
     spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
     reloaded = DigitNetwork.load(spark, f"{out}/model")
     return reloaded.predict(images.where(F.col("split") == "test"), ["image_id"])
@@ -483,29 +494,30 @@ def svm_decisions(state_support: DataFrame, bias: dict, queries: DataFrame, gamm
 
 def digit_svm_one_vs_one(spark: SparkSession, root: str, gamma: float = 1.0 / IMAGE_SIZE, c: float = 1.0,
                          out: str | None = None) -> DataFrame:
-    """RBF SVMs for all 45 class pairs solved together, pairwise vote on test images."""
-    from larkspur.operators import svm as SV
+    """RBF SVMs for all 45 class pairs solved together until they converge, pairwise vote on test images.
 
-    images = valid_images(spark, root)
-    labelled = _train(images).where(F.col("label").isNotNull())
-    fit_part, held = held_out_tenth(labelled)
-    lo, hi = FT.minmax_arrays(fit_part, "features")
+    A tenth of the labelled images first measures the accuracy, which is reported; the saved models are then fitted on all.
+    """
+    scaled = minmax_scaled(valid_images(spark, root))
+    labelled = _train(scaled).where(F.col("label").isNotNull())
+    out = out or work_dir(spark, "digit_svm")
 
-    def scale(df: DataFrame) -> DataFrame:
-        return df.withColumn("features", FT.minmax_scale(F.col("features"), lo, hi))
+    def fit(rows: DataFrame) -> tuple[DataFrame, dict]:
+        state, bias, _ = SV.train(one_vs_one_rows(rows), c=c, gamma=gamma)
+        return SV.support_vectors(state), bias
 
-    state, bias, _ = SV.train(one_vs_one_rows(scale(fit_part)), c=c, gamma=gamma, max_rounds=20)
-    support = SV.support_vectors(state)
-    out = out or work_dir(spark, "digit_svm")
+    def ids(images: DataFrame) -> DataFrame:
+        return images.select(F.col("image_id").alias("qid"), "features")
+
+    fit_part, held = held_out_tenth(labelled)
+    voted = pairwise_vote(svm_decisions(*fit(fit_part), ids(held), gamma)).withColumnRenamed("qid", "image_id")
+    held_acc = accuracy_of(voted.join(held.select("image_id", "label"), "image_id"))
+    spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
+    support, bias = fit(labelled)
     support.select("key", "id", "alpha", "coef").write.mode("overwrite").parquet(f"{out}/support")
     spark.createDataFrame([(int(k), float(v)) for k, v in bias.items()], "key long, bias double").write.mode(
         "overwrite").parquet(f"{out}/bias")
-    support = spark.read.parquet(f"{out}/support").join(
-        scale(fit_part).select(F.col("image_id").alias("id"), "features"), on="id")
-    held_pred = pairwise_vote(svm_decisions(support, bias, scale(held).select(F.col("image_id").alias("qid"), "features"), gamma))
-    held_acc = held_pred.join(held.select(F.col("image_id").alias("qid"), "label"), on="qid").agg(
-        F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
-    spark.createDataFrame([(held_acc,)], "held_out_accuracy double").write.mode("overwrite").parquet(f"{out}/report")
-    test = scale(images.where(F.col("split") == "test")).select(F.col("image_id").alias("qid"), "features")
+    support = spark.read.parquet(f"{out}/support").join(labelled.select(F.col("image_id").alias("id"), "features"), on="id")
+    test = ids(scaled.where(F.col("split") == "test"))
     return pairwise_vote(svm_decisions(support, bias, test, gamma)).select(
         F.col("qid").alias("image_id"), F.col("predicted").cast("int"))
