@@ -33,20 +33,25 @@ class WordTokenizer:
     def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
+        # Tasks already fill the cores; threads of the tokenizer would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder, self.known, self.limit = Tokenizer.from_file(path), {}, limit
+        suffix = getattr(self.encoder.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(self.encoder.get_vocab_size(), bool)
+        if suffix:
+            self.closes[[i for token, i in self.encoder.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _learn(self, words: list[str]) -> None:
         letters = [w for w in words if w.isalpha()]
         for at in range(0, len(letters), 2_000):
             part = letters[at : at + 2_000]
-            # One call for many words; the tokenizer numbers the units it found.
-            whole = self.encoder.encode("\n".join(part), add_special_tokens=False)
-            cuts = np.flatnonzero(np.diff(whole.word_ids)) + 1
-            if len(cuts) + 1 != len(part):
+            # One call for many words, cut after the tokens that end a word.
+            ids = np.array(self.encoder.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = [0, *(4 * np.flatnonzero(self.closes[ids]) + 4).tolist()]
+            if len(ends) != len(part) + 1:
                 self._encode_singly(part)
                 continue
-            ids, ends = np.array(whole.ids, "<u4").tobytes(), [0, *(4 * cuts).tolist(), 4 * len(whole.ids)]
-            self.known.update(zip(part, map(ids.__getitem__, map(slice, ends, ends[1:])), strict=False))
+            self.known.update(zip(part, map(ids.tobytes().__getitem__, map(slice, ends, ends[1:])), strict=False))
         self._encode_singly([w for w in words if not w.isalpha()])
 
     def _encode_singly(self, words: list[str]) -> None:
