@@ -1,37 +1,69 @@
-"""Resampling: Poisson bootstrap replicates and paired permutation draws.
+"""Resampling of sums: bootstrap replicates and paired permutations.
 
-A replicate multiplies each row by a Poisson(1) count drawn from a hash of
-(seed, replicate, row key), the standard distributed form of sampling n rows
-with replacement. Rows are exploded into replicates and consumed at once by a
-partially aggregated ``groupBy(replicate)``, so only one small row per task
-and replicate is shuffled.
+Rows with equal values are interchangeable, so they are counted first and the
+draws are made for whole groups: a multinomial count per group is the same as
+drawing n single rows with replacement. The work follows the number of distinct
+values, and a replicate always holds exactly n rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.functions.random import POISSON_ONE_CDF, poisson_one, uniform
+from larkspur.session import ensure_checkpoint_dir
+
+#: Distinct values whose draws are made in one task.
+BLOCK_GROUPS = 20_000
+
+
+def value_groups(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of ``columns`` and how many ``rows`` hold them, computed once and stored."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+
+
+def bootstrap_sums(groups: DataFrame, columns: list[str], replicates: int, seed: int, purpose: str = "bootstrap",
+                   block_groups: int = BLOCK_GROUPS) -> DataFrame:
+    """Per replicate: ``n`` and the sums of ``columns`` over n of the n rows, drawn with replacement.
+
+    ``groups`` comes from :func:`value_groups`; a null value adds nothing. The n draws are first dealt out to
+    blocks of groups and then, block by block, to the groups. Without rows there are no replicates.
+    """
+    blocks = max(1, -(-groups.count() // block_groups))
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns]
+    placed = groups.select(F.pmod(F.xxhash64(*columns), F.lit(blocks)).alias("block"), "rows", *values)
+    sizes = dict(sorted(map(tuple, placed.groupBy("block").agg(F.sum("rows")).collect())))
+    total = sum(sizes.values())
+    key = [seed, zlib.crc32(purpose.encode())]
+    shares = np.random.default_rng(key).multinomial(total, [s / total for s in sizes.values()], replicates) if total else np.zeros((0, 0))
+    dealt = dict(zip(sizes, shares.T, strict=True))
 
+    def draw(block: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(columns)
+        chances, x = part["rows"].to_numpy() / part["rows"].sum(), part[columns].to_numpy(float)
+        rng = np.random.default_rng([*key, int(block[0])])
+        sums = np.stack([rng.multinomial(n, chances) @ x for n in dealt[block[0]]])
+        return pd.DataFrame({"replicate": np.arange(replicates), "n": dealt[block[0]], **dict(zip(columns, sums.T, strict=True))})
 
-def bootstrap_weights(df: DataFrame, key: str, replicates: int, seed: int, purpose: str = "bootstrap") -> DataFrame:
-    """``df`` with (replicate, weight) for every replicate in which the row is drawn."""
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    exploded = df.select("*", rep)
-    drawn = exploded.withColumn("_u", uniform(seed, purpose, F.col("replicate"), F.col(key)))
-    # Rows whose draw falls below P(count = 0) are absent from the replicate.
-    present = drawn.where(F.col("_u") >= F.lit(POISSON_ONE_CDF[0]))
-    return present.withColumn("weight", poisson_one(F.col("_u"))).drop("_u")
+    schema = "replicate int, n long, " + ", ".join(f"`{c}` double" for c in columns)
+    drawn = placed.groupBy("block").applyInPandas(draw, schema)
+    return drawn.groupBy("replicate").agg(*[F.sum(c).alias(c) for c in ("n", *columns)])
 
 
-def weighted_sum(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c * F.col("weight"))
+def permutation_sums(groups: DataFrame, a: str, b: str, replicates: int, seed: int, purpose: str = "permutation") -> DataFrame:
+    """Per replicate: the ``total`` over all rows of either ``a`` or ``b``, chosen by a fair coin for each row."""
+    key = [seed, zlib.crc32(purpose.encode())]
 
+    def draw(batches):
+        for batch in batches:
+            for x, y, rows in zip(batch[a], batch[b], batch["rows"], strict=True):
+                rng = np.random.default_rng([*key, zlib.crc32(f"{float(x)} {float(y)}".encode())])
+                heads = rng.binomial(rows, 0.5, replicates)
+                yield pd.DataFrame({"replicate": np.arange(replicates), "total": heads * float(x) + (rows - heads) * float(y)})
 
-def permutation_coins(df: DataFrame, key: str, replicates: int, seed: int, purpose: str = "permutation") -> DataFrame:
-    """``df`` exploded to replicates with a fair ``take_a`` coin per (replicate, row)."""
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    exploded = df.select("*", rep)
-    return exploded.withColumn("take_a", uniform(seed, purpose, F.col("replicate"), F.col(key)) < F.lit(0.5))
+    return groups.mapInPandas(draw, "replicate int, total double").groupBy("replicate").agg(F.sum("total").alias("total"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators import metrics as M
-from larkspur.operators.resample import bootstrap_weights, weighted_sum
+from larkspur.operators.resample import bootstrap_sums, value_groups
 from larkspur.session import work_dir
 from larkspur.sources.ingest import upsert_by_key, write_quarantine
 from larkspur.sources.loaders import edit_ratings_checked
@@ -104,13 +104,10 @@ def edit_rating_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def replicate_counts(ratings: DataFrame, replicates: int, seed: int = SEED) -> DataFrame:
     """Per bootstrap replicate: pooled tp, fp, fn and the mean human rating."""
-    weighted = bootstrap_weights(ratings, "rating_id", replicates, seed, "edit_ratings")
-    return weighted.groupBy("replicate").agg(
-        weighted_sum(_tp()).alias("tp"),
-        weighted_sum(_fp()).alias("fp"),
-        weighted_sum(_fn()).alias("fn"),
-        (weighted_sum("human_rating") / F.sum("weight")).alias("mean_rating"),
-    )
+    columns = ["tp", "fp", "fn", "human_rating"]
+    counts = ratings.select(_tp().alias("tp"), _fp().alias("fp"), _fn().alias("fn"), "human_rating")
+    sums = bootstrap_sums(value_groups(counts, columns), columns, replicates, seed, "edit_ratings")
+    return sums.select("replicate", "tp", "fp", "fn", (F.col("human_rating") / F.col("n")).alias("mean_rating"))
 
 
 def edit_rating_bootstrap_ci(spark: SparkSession, root: str, replicates: int = 1000) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.diacritics import strip_marks
 from larkspur.oracle import compare, duckdb_rows
-from larkspur.plans import accent, edits, essays, patients, posts, thyroid
+from larkspur.plans import accent, blobs, edits, essays, patients, posts, thyroid
 
 ORACLES = [
     (edits.edit_confusion_totals, edits.EDIT_CONFUSION_TOTALS_SQL),
@@ -115,7 +115,22 @@ def test_tuned_thyroid_search_reloads_to_equal_predictions(spark, data_dir, scra
     assert chosen[0]["mean_accuracy"] > majority
     check = spark.read.parquet(os.path.join(scratch, "reload_check")).first()
     assert check["reload_equal"] and check["differing"] == 0
-    assert spark.read.parquet(os.path.join(scratch, "predictions")).count() == len(labels)
+    before = {r["record_id"]: r["predicted"] for r in spark.read.parquet(os.path.join(scratch, "predictions")).collect()}
+    assert len(before) == len(labels)
+    later = thyroid.thyroid_tuned_predict(spark, root, model=scratch).collect()
+    known = {r["record_id"] for r in later} & set(before)
+    assert known and all(r["predicted"] == before[r["record_id"]] for r in later if r["record_id"] in known)
+    arrived = spark.read.parquet(os.path.join(root, "thyroid_arrivals.parquet")).select("record_id").distinct().count()
+    assert len(later) == arrived
+
+
+def test_clustering_recovers_known_centres(spark, data_dir):
+    rows = blobs.blob_kmeans(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert {(r["seeding"], r["centre"]) for r in rows} == {(s, c) for s in ("random", "kmeans++") for c in range(5)}
+    for r in rows:
+        assert r["distance"] == pytest.approx(sum((a - b) ** 2 for a, b in zip(r["known"], r["found"], strict=True)) ** 0.5)
+        assert r["seeding"] == "random" or r["found_cost"] <= 1.05 * r["known_cost"]
+    assert len({r["known_cost"] for r in rows}) == 1
 
 
 def test_parity_search_picks_the_first_best_setting(spark, data_dir, scratch):

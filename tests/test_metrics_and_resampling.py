@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.random import poisson_one, uniform, uniform_sql
 from larkspur.operators import metrics as M
-from larkspur.operators.resample import bootstrap_weights
+from larkspur.operators.resample import bootstrap_sums, permutation_sums, value_groups
 
 
 def test_f_beta_worked_example(spark):
@@ -70,8 +70,27 @@ def test_poisson_weights_have_mean_one(spark):
     assert abs(mean - 1.0) < 0.03 and abs(var - 1.0) < 0.05
 
 
-def test_bootstrap_weights_do_not_depend_on_partitioning(spark):
-    base = spark.range(500).withColumnRenamed("id", "key")
-    a = bootstrap_weights(base.repartition(1), "key", 5, 3).groupBy("replicate").agg(F.sum("weight")).collect()
-    b = bootstrap_weights(base.repartition(7), "key", 5, 3).groupBy("replicate").agg(F.sum("weight")).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+@pytest.mark.parametrize("block_groups", [20_000, 7])
+def test_bootstrap_draws_n_rows_like_single_draws(spark, block_groups):
+    values = np.random.default_rng(5).integers(0, 40, 900)
+    base = spark.createDataFrame([(int(v), int(v) % 3) for v in values], "v int, w int")
+    draw = lambda df: sorted(map(tuple, bootstrap_sums(value_groups(df, ["v", "w"]), ["v", "w"], 400, 3, block_groups=block_groups).collect()))
+    got = draw(base.repartition(1))
+    assert got == draw(base.repartition(7))
+    assert len(got) == 400 and all(r[1] == 900 for r in got)
+    single = np.random.default_rng(6).choice(values, (4000, 900)).mean(axis=1)
+    ours = np.array([r[2] / r[1] for r in got])
+    assert abs(ours.mean() - single.mean()) < 4 * single.std() / 20
+    assert ours.std() == pytest.approx(single.std(), rel=0.15)
+
+
+def test_permutations_mix_both_columns_fairly(spark):
+    rows = [(1, 0)] * 300 + [(0, 1)] * 100 + [(1, 1)] * 50 + [(0, 0)] * 50
+    groups = value_groups(spark.createDataFrame(rows, "a int, b int"), ["a", "b"])
+    totals = np.array([r["total"] for r in permutation_sums(groups, "a", "b", 500, 1).collect()])
+    assert len(totals) == 500 and abs(totals.mean() - 250) < 2 and totals.std() == pytest.approx(10, rel=0.15)
+
+
+def test_resampling_no_rows_gives_no_replicates(spark):
+    groups = value_groups(spark.createDataFrame([], "a int, b int"), ["a", "b"])
+    assert bootstrap_sums(groups, ["a", "b"], 5, 1).count() == permutation_sums(groups, "a", "b", 5, 1).count() == 0
