@@ -60,7 +60,7 @@ class LanguageFilter:
         """For each text and language the share of n-grams it contains, false positives taken off."""
         false = np.array([np.mean(self.masks >> i & 1) ** PROBES for i in range(len(self.languages))])
         found = np.zeros((len(texts), len(self.languages)))
-        for at, upto in slices(texts, 1_000_000):
+        for at, upto in slices(texts, 500_000):
             codes, text = _grams(texts[at:upto])
             hit = self.masks[_slots(codes)[0]]
             for slots in _slots(codes)[1:]:
@@ -94,7 +94,7 @@ def fit_languages(
         for batch in batches:
             for lang, part in batch.groupby("lang"):
                 texts = part["text"].tolist()
-                for at, upto in slices(texts, 1_000_000):
+                for at, upto in slices(texts, 500_000):
                     codes, text = _grams(texts[at:upto])
                     # Once for each text that holds it.
                     order = np.lexsort((text, codes))

@@ -27,8 +27,8 @@ from larkspur.llm.words import _powers, mix, slices
 from larkspur.sources.tables import read_table
 
 #: Suffixes per task, and suffixes of one seed that may share a task.
-TASK_SUFFIXES = 4_000_000
-SEED_SUFFIXES = 500_000
+TASK_SUFFIXES = 1_000_000
+SEED_SUFFIXES = 250_000
 _PIECE = 1_000_000
 _PLACE = np.uint64((1 << 23) - 1)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))

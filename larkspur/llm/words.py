@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
-_CHUNK = 1 << 20
+_CHUNK = 1 << 19
 
 
 class Alphabet:
@@ -33,16 +33,18 @@ SPACED = Alphabet([0x20, *range(0x09, 0x0E)])
 ALNUM = Alphabet([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
-_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_known_powers: list[np.ndarray] = []
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    if size not in _known_powers:
-        up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _known_powers[size] = np.cumprod(up), np.cumprod(down)
-    return _known_powers[size]
+def _powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of the base and of its inverse modulo 2**64; only the longest tables are kept."""
+    if not _known_powers or len(_known_powers[0]) < size:
+        _known_powers.clear()
+        for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
+            table = np.full(size, factor, np.uint64)
+            table[0] = 1
+            _known_powers.append(np.cumprod(table, out=table))
+    return _known_powers
 
 
 def _hash_buffer(data: bytes, alphabet: Alphabet, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
