@@ -113,7 +113,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     At most about ``max_documents`` texts of either label are read, whole and
     chosen by a hash of the id; equal texts count once, so copies don't make a
-    word look toxic.  Word scores are log-odds under a Dirichlet prior that is
+    word look toxic.  Each text read stands for all those it was drawn from, so
+    scores follow the true mix of labels.  Word scores are log-odds under a Dirichlet prior that is
     worth ``PRIOR_DOCUMENTS`` average texts; words below ``MIN_Z`` standard errors
     score nothing.  Null labels and ids are left out.  Without texts of both labels
     every text gets the share of label 1, or 0.
@@ -146,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not n1 or not n0:
         base = math.log((n1 + 1e-3) / (n0 + 1e-3))
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, np.array([base, 0.0, 0.0]))
-    prior = PRIOR_DOCUMENTS * (F.col("toxic") + F.col("clean")) / (n1 + n0)
+    prior = PRIOR_DOCUMENTS * (F.col("toxic") / share(1) + F.col("clean") / share(0)) / (n1 / share(1) + n0 / share(0))
     odds = lambda n, total: F.log((F.col(n) + prior) / (total + PRIOR_DOCUMENTS))
     scored = counted.where("word != 0 and toxic >= 3").select(
         "word", "clean", (odds("toxic", n1) - odds("clean", n0)).alias("score"), F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error")
@@ -164,7 +165,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             yield pd.DataFrame({"y": batch["y"], "best": x[:, 1], "all": x[:, 2]})
 
     rounded = rows.mapInPandas(features, "y int, best double, all double").groupBy("y", F.round("best", 1).alias("best"), F.round("all", 1).alias("all")).count()
-    model.weights = _logistic(rounded.toArrow().to_pandas())
+    grouped = rounded.toArrow().to_pandas()
+    model.weights = _logistic(grouped.assign(count=grouped["count"] / grouped["y"].map(share)))
     return model
 
 

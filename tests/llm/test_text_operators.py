@@ -149,6 +149,21 @@ def test_toxic_passages_are_found(spark, docs):
     assert score_toxicity(docs, fit_toxicity(table, table.limit(0))).where("score > 0.5").count() == 0
 
 
+def test_toxicity_of_a_sample_follows_the_true_mix(spark):
+    rng = random.Random(4)
+    bad = ["vilekan", "vilesto", "grubnak"]  # made-up insults
+    rows = []
+    for i in range(6_000):
+        text, toxic = words(rng, 30).split(" "), i % 20 == 0
+        # Some clean texts quote an insult, some toxic ones hold just one.
+        text[9:9] = rng.choices(bad, k=rng.randint(1, 3) if toxic else int(rng.random() < 0.1))
+        rows.append((i, " ".join(text), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    whole, part = (score_toxicity(table, fit_toxicity(table, table, max_documents=n)).orderBy("doc_id").toPandas()["score"] for n in (6_000, 600))
+    assert abs(whole.mean() - 0.05) < 0.01 and abs(part.mean() - whole.mean()) < 0.015
+    assert (part - whole).abs().mean() < 0.03
+
+
 def test_segments_are_maximal():
     assert maximal_segments([0, 1, 50], [2.0, 3.0, 4.0], 0.1) == [(0, 1, 5.0), (50, 50, pytest.approx(4.0))]
     assert maximal_segments([0, 3], [2.0, 3.0], 0.1) == [(0, 3, pytest.approx(4.8))]
