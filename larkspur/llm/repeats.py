@@ -66,16 +66,19 @@ def _lowest(x: np.ndarray, width: int) -> np.ndarray:
 def _pieces(texts: list[bytes], length: int):
     """Buffers of joined short texts, or of one part of a long text: data, and per text (row, offset, first, size)."""
     for at, upto in slices(texts, _PIECE):
-        if upto == at + 1 and len(texts[at]) > 2 * _PIECE:
-            for start in range(0, len(texts[at]) - length + 1, _PIECE):
-                data = texts[at][start : start + _PIECE + length - 1]
-                yield data, [(at, start, 0, len(data))]
-        else:
-            held, offset = [], 0
-            for i in range(at, upto):
-                held.append((i, 0, offset, len(texts[i])))
-                offset += len(texts[i])
-            yield b"".join(texts[at:upto]), held
+        # Only the last text of a slice can be long; it never joins the others.
+        last = upto - 1
+        short = last if len(texts[last]) > _PIECE else upto
+        held, offset = [], 0
+        for i in range(at, short):
+            held.append((i, 0, offset, len(texts[i])))
+            offset += len(texts[i])
+        if held:
+            yield b"".join(texts[at:short]), held
+        if short == last:
+            for start in range(0, len(texts[last]) - length + 1, _PIECE):
+                data = texts[last][start : start + _PIECE + length - 1]
+                yield data, [(last, start, 0, len(data))]
 
 
 def _runs(length: int, seed: int):

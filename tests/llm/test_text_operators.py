@@ -85,6 +85,17 @@ def test_repeats_match_brute_force(docs, texts):
     assert strip_repeats(docs).count() == docs.count()
 
 
+def test_repeats_are_found_far_into_a_long_text_after_a_short_one(spark):
+    rng = np.random.default_rng(6)
+    letters = lambda n: rng.integers(97, 123, n, np.uint8).tobytes().decode()
+    passages = [letters(450) for _ in range(8)]
+    short = "".join(letters(50) + p for p in passages)
+    long = letters(8_500_000) + "".join(letters(60) + p for p in passages) + letters(100)
+    docs = spark.createDataFrame([(0, short), (1, long)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r._n_removed, r._n_spans) for r in remove_repeats(docs).drop("_kept").collect()}
+    assert got == {0: (3_600, 8), 1: (3_600, 8)}
+
+
 def test_packing_places_every_id_once(docs, texts):
     from tokenizers import Tokenizer
 
