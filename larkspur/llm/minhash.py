@@ -220,7 +220,15 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group (five-word shingles): that with the smallest id."""
-    kept = near_duplicates(docs, id_col=id_col).where("kept").select(F.col("doc_id").alias(id_col)).distinct()
-    alone = docs.where(F.col(id_col).isNull())
-    return docs.where(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").unionByName(alone)
+    """``docs`` with one row of each near-duplicate group (five-word shingles): that with the smallest id.
+
+    Rows are grouped by their texts alone, so repeated rows and rows without an id
+    are copies like any others, and unlike texts that share an id all stay.  A row
+    without an id is kept only where no other of its group has one.
+    """
+    # Rows of equal id and text have one key.
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, "text"))
+    groups = near_duplicates(keyed, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    named = groups.join(keyed.select("_row", F.col(id_col).alias("id")).distinct(), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "_row")).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

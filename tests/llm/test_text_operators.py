@@ -65,6 +65,16 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert keep_one_of_each(docs).columns == docs.columns
 
 
+def test_one_full_copy_survives_both_stages(spark):
+    rng = random.Random(8)
+    twice, nameless, mixed, one, other = (words(rng, 100) for _ in range(5))
+    rows = [(1, twice), (1, twice), (None, nameless), (None, nameless), (None, nameless + " end"), (None, mixed), (7, mixed), (5, mixed), (9, one), (9, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(r.doc_id, r.text) for r in strip_repeats(keep_one_of_each(docs)).collect()]
+    assert len(left) == 5 and {(1, twice), (5, mixed), (9, one), (9, other)} < set(left)
+    assert {t for i, t in left if i is None} <= {nameless, nameless + " end"}
+
+
 def test_repeats_match_brute_force(docs, texts):
     length = 120
     raw = [(t or "").encode() for t in texts]
