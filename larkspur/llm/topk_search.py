@@ -66,13 +66,13 @@ def top_k(
     peak = F.array_max(F.transform("vec", lambda x: F.abs(x.cast("double"))))
     n, n_queries, largest, dim = rows.agg(F.count(F.lit(1)), F.sum(F.col("asks").cast("long")), F.max(peak), F.max("dim")).first()
     n_r, n_q = max(1, math.ceil(n / row_block)), max(1, math.ceil((n_queries or 0) / query_block))
-    reach = min(int((scale * (largest or 0) + 1) ** 2 * (dim or 0)) + 1, 2**62)
+    reach = min(int(min(scale * (largest or 0) + 1, 2.0**32) ** 2 * (dim or 0)) + 1, 2**63 - 1)
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     base = rows.select("id", "vec", "dim", every(n_q).alias("qb"), block(n_r).alias("rb")).toDF("id", "vec", "dim", "qb", "rb").groupBy("dim", "qb", "rb")
     asked = rows.where("asks").select("id", "vec", "dim", block(n_q).alias("qb"))
     # Where each query's k-th best score lies, and how many scores are above that range.
-    state = asked.select("id", "dim", F.lit(-reach).alias("lo"), F.lit(reach).alias("hi"), F.lit(0).cast("long").alias("above"))
+    state = asked.select("id", "dim", F.lit(-reach).cast("long").alias("lo"), F.lit(reach).cast("long").alias("hi"), F.lit(0).cast("long").alias("above"))
 
     def paired(state: DataFrame):
         placed = asked.join(state, ["id", "dim"]).select("*", every(n_r).alias("rb"))
@@ -83,9 +83,10 @@ def top_k(
             return pd.DataFrame({"id": [], "dim": [], "bin": [], "n": []})
         s = _scores(queries, rows, scale)
         lo, hi = queries["lo"].to_numpy()[:, None], queries["hi"].to_numpy()[:, None]
-        width = (hi - lo) // bins + 1
+        # Distances between 64-bit scores need all 64 bits, without a sign.
+        width = (hi - lo).view(np.uint64) // np.uint64(bins) + np.uint64(1)
         # Bins count down from the top of the range; what lies outside goes to a last bin.
-        b = np.where((s >= lo) & (s <= hi), (hi - s) // width, bins)
+        b = np.where((s >= lo) & (s <= hi), ((hi - s).view(np.uint64) // width).astype(np.int64), bins)
         b += np.arange(len(b))[:, None] * (bins + 1)
         n = np.bincount(b.ravel(), minlength=len(b) * (bins + 1)).reshape(len(b), -1)[:, :bins]
         # Below the k-th best of this block nothing can be the k-th best of all.
@@ -99,10 +100,10 @@ def top_k(
         held = found.join(state, ["id", "dim"]).withColumn("upto", F.col("above") + F.sum("n").over(down))
         # A query with fewer than k rows keeps its last bin.
         hit = F.coalesce(F.min(F.when(F.col("upto") >= k, F.struct("bin", (F.col("upto") - F.col("n")).alias("above")))), F.max(F.struct("bin", (F.col("upto") - F.col("n")).alias("above"))))
-        width = F.expr(f"(hi - lo) div {bins} + 1")
+        width = F.expr(f"cast((cast(hi as decimal(20, 0)) - lo) div {bins} + 1 as decimal(20, 0))")
         state = stored(
             held.groupBy("id", "dim", "lo", "hi").agg(hit.alias("hit"))
-            .select("id", "dim", F.greatest("lo", F.col("hi") - (F.col("hit.bin") + 1) * width + 1).alias("lo"), (F.col("hi") - F.col("hit.bin") * width).alias("hi"), F.col("hit.above").alias("above")),
+            .select("id", "dim", F.greatest("lo", F.col("hi") - (F.col("hit.bin") + 1) * width + 1).cast("long").alias("lo"), (F.col("hi") - F.col("hit.bin") * width).cast("long").alias("hi"), F.col("hit.above").alias("above")),
             "thresholds",
         )
         spread = (spread - 1) // bins + 1

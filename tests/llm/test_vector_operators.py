@@ -49,3 +49,15 @@ def test_top_k_matches_full_sort(spark, vectors):
         expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert top_k(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_top_k_holds_scores_beyond_64_bits(spark):
+    vectors = {0: [1.0, 0.5], 1: [0.5, 2.0], 2: [-1.0, 0.25], 3: [1e30, 0.0], 4: [-1e30, 0.0], 5: [2.0, 1.0], 6: [0.25, -3.0]}
+    whole = {i: [int(np.floor(64 * x)) for x in v] for i, v in vectors.items()}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = top_k(table, F.col("vec_id").isin(0, 3), k=4).orderBy("query_id", "rank").collect()
+    wanted = []
+    for q in (0, 3):
+        scores = {i: max(-(2**63) + 1, min(2**63 - 1, sum(a * b for a, b in zip(whole[q], v, strict=True)))) for i, v in whole.items() if i != q}
+        wanted += [(q, rank, i, s) for rank, (i, s) in enumerate(sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:4], 1)]
+    assert [tuple(r) for r in got] == wanted
