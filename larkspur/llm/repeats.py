@@ -29,7 +29,8 @@ from larkspur.sources.tables import read_table
 #: Suffixes per task, and suffixes of one seed that may share a task.
 TASK_SUFFIXES = 1_000_000
 SEED_SUFFIXES = 250_000
-_PIECE = 1_000_000
+#: Bytes of text that are fingerprinted at once.
+_PIECE = 125_000
 _PLACE = np.uint64((1 << 23) - 1)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _RUN = "h1 long, h2 long, lo int, hi int"
@@ -218,8 +219,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     seed = max(1, length // 4)
     runs = stored(texts.where(F.length("text") >= length).select("h1", "h2", "text").mapInPandas(_runs(length, seed), f"{_RUN}, seed long, whole long"), "runs")
     seeds = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    # At most a thousand seeds can have more than a thousandth of all rows each.
+    common = F.broadcast(stored(seeds.where(F.col("uses") * 1_000 > runs.count()), "seeds"))
+    shared = runs.join(common, "seed").unionByName(runs.join(common, "seed", "left_anti").join(seeds, "seed"))
     # Copies of a text have equal rows; they are joined into one that is known to repeat.
-    open_runs = stored(runs.join(seeds, "seed").groupBy(*runs.columns).agg(F.count(F.lit(1)).alias("copies"), F.max("uses").alias("uses")), "runs")
+    open_runs = stored(shared.groupBy(*runs.columns).agg(F.count(F.lit(1)).alias("copies"), F.max("uses").alias("uses")), "runs")
     copied = open_runs.where("copies > 1").select("h1", "h2", "lo", "hi")
     # A copied text stands twice for the others, once for each of two equal rows.
     twice = F.explode(F.when(F.col("copies") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
