@@ -9,6 +9,8 @@ smallest, which keeps a mix of gaps open that later documents can close.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 
 import numpy as np
@@ -20,13 +22,18 @@ from pyspark.sql import functions as F
 from larkspur.sources.tables import read_table
 
 WINDOW = 2_048
+_SIGNS = string.punctuation
 _FIELDS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+#: Letters whose lower case depends on their neighbours or on the version of Unicode, or isn't a single letter; and control tokens.
+_CASED_OTHERWISE = re.compile(r"[\u0130\u0250-\U0010ffff]|<\|")
+
+
 class WordTokenizer:
     """Ids of whole texts from a tokenizer whose tokens span neither white space nor the end of a word.
 
-    Words repeat a lot, so each is encoded once and remembered; the memory is
+    The tokenizer has to ignore case: texts are put in lower case first.  Words repeat a lot, so each is encoded once and remembered; the memory is
     emptied at ``limit`` words, and very long words aren't kept.
     """
 
@@ -61,22 +68,22 @@ class WordTokenizer:
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, followed by ``end``."""
         # Only blanks that every Unicode version counts as white space; the tokenizer splits the rest.
+        texts = [t if _CASED_OTHERWISE.search(t) else t.lower() for t in texts]
         words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.known) > self.limit:
             self.known.clear()
         known = self.known
         new = [w for w in set().union(*words) if w not in known]
-        # A full stop or comma after a word is a unit of its own.
-        stems = {w: stem for w in new if w[-1:] in (".", ",") and (stem := w.rstrip(".,"))[-1:].isalpha()}
+        # Signs after a word are a unit of their own, unless the word ends in a mark in lower case.
+        stems = {w: stem for w in new if w[-1:] in _SIGNS and "|>" not in w and (stem := w.rstrip(_SIGNS))[-1:].lower().isalpha()}
         units = {*stems.values(), *(w[len(stem) :] for w, stem in stems.items()), *(w for w in new if w not in stems)}
         self._learn([u for u in units if u not in known])
         for w, stem in stems.items():
             known[w] = known[stem] + known[w[len(stem) :]]
         last = np.array([end], "<u4").tobytes()
         out = [np.frombuffer(b"".join([*map(known.__getitem__, w), last]), "<u4") for w in words]
-        for w in {*new, *units}:
-            if len(w) > 64:
-                del known[w]
+        for w in [w for words in (new, units) for w in words if len(w) > 64]:
+            known.pop(w, None)
         return out
 
 
