@@ -74,7 +74,7 @@ class PieceModel:
         self.kind = kind.get(3, _UNIGRAM)
         self.encoder = self._build(normal.get(2, b""))
         self.limit, self.known = limit, {}
-        self.judge, self.mended = None, 0
+        self.judge = None
         if verify:
             import sentencepiece
 
@@ -109,32 +109,53 @@ class PieceModel:
             steps.append(normalizers.Precompiled(charsmap))
         if self.squeezed:
             steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
-        encoder.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", BLANK)])
+        steps.append(normalizers.Replace(" ", BLANK))
+        if self.squeezed:  # markers in the text itself are stripped at its end only
+            steps.append(normalizers.Replace(Regex(BLANK + "+$"), ""))
+        if self.prefixed:  # after stripping, so that the marker of the first word stays
+            steps.append(normalizers.Prepend(BLANK))
+        encoder.normalizer = normalizers.Sequence(steps)
         return encoder
 
     def _learn(self, units: list[str]) -> None:
-        """Encode new units, each a run of blanks and a word, and compare with the original library."""
+        """Encode new units and compare them with the original library, which must agree."""
         for at in range(0, len(units), 20_000):
             part = units[at : at + 20_000]
             found = [e.ids for e in self.encoder.encode_batch_fast(part, add_special_tokens=False)]
             if self.judge:
-                # The library adds the first blank itself, but not to nothing.
-                told = self.judge.encode([u[1:] if self.prefixed else u for u in part], num_threads=os.cpu_count() or 1)
-                for i, (own, theirs) in enumerate(zip(found, told, strict=True)):
-                    if own != theirs and part[i] != " ":
-                        found[i] = theirs
-                        self.mended += 1
+                self._compare(part, found)
             self.known.update(zip(part, (np.array(ids, "<i4").tobytes() for ids in found), strict=True))
 
+    def _compare(self, units: list[str], found: list[list[int]]) -> None:
+        """Fail where the original library has other ids; of equally good pieces its choice is taken."""
+        if self.by_word:  # words read the same when joined
+            words = [i for i, u in enumerate(units) if " " not in u]
+            if self.judge.encode(" ".join([units[i] for i in words])) == [x for i in words for x in found[i]]:
+                rest = [i for i, u in enumerate(units) if " " in u]
+            else:
+                rest = range(len(units))
+        else:
+            rest = range(len(units))
+        for i, told in zip(rest, self.judge.encode([units[i] for i in rest]), strict=True):
+            if told != found[i]:
+                worth = [sum(self.pieces[x][1] for x in ids) for ids in (told, found[i])]
+                if self.kind != _UNIGRAM or abs(worth[0] - worth[1]) > 1e-4:
+                    raise ValueError(f"the original library encodes {units[i]!r} as {told}, not {found[i]}")
+                found[i] = told
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """32-bit ids of each text; an empty text has none."""
         if self.by_word:
-            split = [[" " + w for w in t.split(" ")] if "  " not in t and t[:1] != " " and t[-1:] != " " else re.findall(" +[^ ]+| +", " " + t) for t in texts]
+            texts = [t.replace(BLANK, " ") for t in texts]  # the model can't tell them apart
+            # The model puts a blank first; a unit goes without its own, which comes back when it is encoded.
+            split = [t.split(" ") if "  " not in t and t[:1] != " " and t[-1:] != " " else [u[1:] for u in re.findall(" +[^ ]+| +", " " + t)] for t in texts]
             split = [units if text else [] for units, text in zip(split, texts, strict=True)]
         else:
-            split = [[(" " if self.prefixed else "") + t] if t else [] for t in texts]
+            split = [[t] if t else [] for t in texts]
         if len(self.known) > self.limit:
             self.known.clear()
+        if not self.known:  # a last blank is a unit without a word
+            self.known[""] = np.array([t.id for t in self.encoder.model.tokenize(BLANK)], "<i4").tobytes()
         new = [u for u in set().union(*split) if u not in self.known]
         self._learn(new)
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<i4") for units in split]
