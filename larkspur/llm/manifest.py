@@ -21,6 +21,8 @@ from larkspur.sources.tables import read_table
 #: Children of a node, and levels of the tree that one block computes alone.
 FANOUT = 8
 HEIGHT = 4
+#: Groups whose proofs, a few KB each, may be broadcast.
+_FEW_GROUPS = 2_000
 _DIGEST = 64
 _STEPS = "array<struct<before: string, after: string>>"
 
@@ -186,6 +188,8 @@ def merkle_manifest(
     subroots = trees.where("block = 0").select(F.lit("").alias("grp"), F.col("grp").alias("name"), F.col("hash").alias("leaf"))
     top = _trees(subroots, ["name"], fanout, height).select("total", "leaves", "steps", "hash", F.col("items.name").alias("names"))
     top = top.mapInPandas(_group_proofs(fanout, height), f"grp string, top {_STEPS}, root string")
+    # One group may hold most rows, so that a join by group would bring them to one task.
+    top = F.broadcast(top) if subroots.count() <= _FEW_GROUPS else top
     ready = trees.join(top, "grp").select("total", "leaves", "steps", "hash", "top", "root", F.col("items.id").alias("ids"), F.col("items.received").alias("received"))
     kind = rows.schema[id_col].dataType.simpleString()
     made = ready.mapInPandas(_row_proofs(fanout, height), f"id {kind}, leaf string, subroot string, root string, proof_sha256 string, folded_root string")
