@@ -43,7 +43,7 @@ def test_near_words_match_brute_force(spark, letters, shortest, longest, draws,
 
 
 def test_variants_follow_their_forms(spark):
-    n = {"lanterna": 300, "lantern": 30, "lanterm": 3, "lantermx": 2, "lanteron": 3_000, "single": 900, "onceonly": 1, "x" * 50_000: 2, "x" * 50_001: 20}
+    n = {"lanterna": 300, "lantern": 30, "lanterm": 3, "lantermx": 2, "lanteron": 3_000, "single": 900, "onceonly": 1, "x" * 5_000: 2, "x" * 5_001: 20}
     rows = [(w, "own") for w, k in n.items() for _ in range(k)] + [(None, None), ("", None)]
     table = spark.createDataFrame(rows, "word string, form string").repartition(4)
     kept = {w: k for w, k in n.items() if len(w) >= 7 and k > 1}

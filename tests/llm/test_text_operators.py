@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from larkspur.llm.language_id import fit_languages, identify, keep_identified
 from larkspur.llm.license_scan import scan_licenses
 from larkspur.llm.minhash import keep_one_of_each, near_duplicates
-from larkspur.llm.packing import pack_documents
+from larkspur.llm.packing import SquaresPacker, WordTokenizer, pack_documents
 from larkspur.llm.repeats import remove_repeats, strip_repeats
 from larkspur.llm.sentence_pieces import PieceModel, encode_pieces
 from larkspur.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
@@ -139,6 +140,63 @@ def test_pieces_equal_the_original_library(docs, texts):
     assert [own.decode(x) for x in own.encode(odd)] == [judge.decode(x) for x in judge.encode(odd)]
 
 
+def varint(n):
+    return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+
+def field(number, value):
+    """One protobuf field: a float, a whole number or bytes."""
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 2) + varint(len(value)) + value
+
+
+@pytest.mark.parametrize("kind", [1, 2])  # unigram, byte-pair
+@pytest.mark.parametrize("squeezed", [0, 1])
+@pytest.mark.parametrize("prefixed", [0, 1])
+def test_handmade_piece_models(tmp_path, kind, squeezed, prefixed):
+    import sentencepiece
+
+    rng, letters = random.Random(1), "▁abcdé"
+    longer = sorted({x for x in ("".join(rng.choices(letters, k=rng.randint(2, 4))) for _ in range(90)) if "▁" not in x[1:]})
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((c, -500.0 - i, 1) for i, c in enumerate(letters))]
+    pieces += [(x, -3 - 3 * rng.random() if kind == 1 else -float(i), 1) for i, x in enumerate(rng.sample(longer, len(longer)))]
+    made = b"".join(field(1, field(1, p.encode()) + field(2, s) + field(3, t)) for p, s, t in pieces)
+    made += field(2, field(3, kind)) + field(3, field(1, b"identity") + field(3, prefixed) + field(4, squeezed))
+    path = tmp_path / "made.model"
+    path.write_bytes(made)
+    texts = ["".join(rng.choices("abcdé   z▁", k=rng.randint(0, 12))) for _ in range(2_000)] + [" ", "  ", "", " a", "a "]
+    judge = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    assert [x.tolist() for x in PieceModel(str(path)).encode(texts)] == judge.encode(texts)
+
+
+def test_packed_ids_equal_the_tokenizers_on_odd_texts():
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(2)
+    texts = ["".join(rng.choices("abcABC.,!'  \n'sSİIıÉßẞΣσς\u0307\u0308À1２日ǅ\u00ad\u3000\x85", k=rng.randint(0, 14))) for _ in range(20_000)]
+    texts += ["<|endoftext|> a", "<|ENDOFTEXT|>", "<|startoftext|>x", "İSTANBUL. İ. Aİ,"]
+    told = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in WordTokenizer(path).encode(texts, 1)] == [[*e.ids, 1] for e in told]
+
+
+def test_pieces_go_where_squares_grow_least():
+    window, rng = 12, random.Random(6)
+    packer, count = SquaresPacker(window), [0] * (window + 1)
+    for _ in range(3_000):
+        size, options = rng.randint(1, window - 1), {}
+        for level in [0, *(h for h in range(1, window - size + 1) if count[h])]:
+            after = count.copy()
+            after[level] -= level > 0
+            after[level + size] += level + size < window
+            options[level] = (sum(n * n for n in after), after)
+        packer.place((0,), size)
+        found = packer.count.tolist()
+        assert sum(n * n for n in found[:window]) == min(o[0] for o in options.values())
+        assert found in [o[1] for o in options.values()]
+        count = found
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, docs):
     rng = random.Random(9)
     rows = [(i, words(rng, 20, lang), lang) for i in range(200) for lang in SYLLABLES]
