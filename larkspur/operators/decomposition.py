@@ -22,11 +22,13 @@ def covariance(df: DataFrame, features: str) -> tuple[int, np.ndarray, np.ndarra
     stats = vec.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("v")).alias("s")).first()["s"]
     n = int(stats["count"])
     mean = np.asarray(stats["mean"].toArray())
+    if n < 2:
+        return n, mean, np.zeros((len(mean), len(mean)))
     sample_sd = np.sqrt(np.asarray(stats["variance"].toArray()))
     corr = np.asarray(Correlation.corr(vec, "v", "pearson").first()[0].toArray())
     corr = np.where(np.isfinite(corr), corr, 0.0)
-    cov = corr * np.outer(sample_sd, sample_sd) * ((n - 1) / n if n > 1 else 0.0)
-    np.fill_diagonal(cov, sample_sd**2 * ((n - 1) / n if n > 1 else 0.0))
+    cov = corr * np.outer(sample_sd, sample_sd) * ((n - 1) / n)
+    np.fill_diagonal(cov, sample_sd**2 * ((n - 1) / n))
     return n, mean, cov
 
 

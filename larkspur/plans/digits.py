@@ -14,6 +14,7 @@ import json
 import os
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ from larkspur.operators import cluster as CL
 from larkspur.operators import decomposition as DC
 from larkspur.operators import features as FT
 from larkspur.operators import gradient as G
+from larkspur.operators import logistic as LG
+from larkspur.operators import stages as ST
 from larkspur.operators import svm as SV
 from larkspur.operators import tuning as TU
 from larkspur.operators.selection import stratified_folds
@@ -252,42 +255,39 @@ def parity_rows(images: DataFrame) -> DataFrame:
     return labelled.select("image_id", "features", F.pmod(F.col("label"), F.lit(2)).cast("double").alias("target"))
 
 
-# Mini-batch settings of the parity models (Adam steps on the mean logistic loss).
-PARITY_SGD = G.SGDConfig(epochs=3, batch_size=10, lr=0.005, seed=SEED, adam=True)
-
-
-def parity_features(train: DataFrame, rows: DataFrame, degree: int) -> tuple[DataFrame, int]:
-    """Min-max scaling fitted on ``train``, then sparse monomials up to ``degree`` with a constant."""
-    lo, hi = FT.minmax_arrays(train, "features")
-    scaled = FT.minmax_scale(F.col("features"), lo, hi)
-    keep = [c for c in rows.columns if c != "features"]
-    return TU.with_monomials(rows, scaled, IMAGE_SIZE, degree, keep), TU.monomial_count(IMAGE_SIZE, degree)
-
-
-def digit_parity_grid_search(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def digit_parity_grid_search(spark: SparkSession, root: str, out: str | None = None, folds: int = 5) -> DataFrame:
     """Five-fold stratified grid search of odd-versus-even logistic models; the winner is refitted and saved.
 
-    The scaler is fitted inside every fold on that fold's training rows, as a
-    pipeline would. Returns one row per setting with its mean fold accuracy.
+    The scaler is fitted inside every fold on that fold's training rows, as a pipeline
+    would.  All settings of all folds are fitted until they converge, in the same passes.
+    Returns one row per setting with its mean fold accuracy.
     """
     rows = parity_rows(valid_images(spark, root))
-    folded = stratified_folds(rows, "target", "image_id", k=5).persist()
-    settings = [TU.LogisticSetting(d, c) for d in PARITY_DEGREES for c in PARITY_C]
-    scores = TU.grid_search(folded, settings, parity_features, PARITY_SGD, id_col="image_id")
-    best = TU.first_best(scores)
-    chosen = settings[best]
+    folded = stratified_folds(rows, "target", "image_id", k=folds).persist()
+    moments = [m for m in ((f, *FT.minmax_arrays(folded.where(F.col("fold") == f), "features")) for f in range(folds)) if m[1]]
+
+    def fresh(setting: tuple[int, float], held_out: int | None) -> LG.Model:
+        used = [m for m in moments if m[0] != held_out]
+        lo, hi = np.min([m[1] for m in used], axis=0), np.max([m[2] for m in used], axis=0)
+        varied = np.flatnonzero(hi > lo)  # the others are 0 once scaled, and so are their weights
+        shift, factor = ST.scaling("minmax", lo[varied], hi[varied], 0.0, 0.0)
+        return LG.Model(IMAGE_SIZE, degree=setting[0], c=setting[1], held_out=held_out, used=varied, shift=shift, factor=factor)
+
+    settings = [(degree, c) for degree in PARITY_DEGREES for c in PARITY_C]
+    blocks = LG.packed_blocks(folded, "features", "target", "fold")
+    models = [fresh(setting, m[0]) for m in moments for setting in settings] if len(moments) > 1 else []
+    scores = LG.held_out_accuracy(blocks, LG.fit_models(blocks, models))
+    means = [float(np.mean(scores[i :: len(settings)])) if scores else None for i in range(len(settings))]
+    best = TU.first_best(means) if scores else 0
     out = out or work_dir(spark, "digit_parity_grid_search")
-    prepared, width = parity_features(rows, rows, chosen.degree)
-    params = TU.refit(prepared, width, chosen, PARITY_SGD, id_col="image_id")
-    TU.weights_table(spark, params).write.mode("overwrite").parquet(f"{out}/model/weights")
-    lo, hi = FT.minmax_arrays(rows, "features")
-    spark.createDataFrame([(chosen.degree, float(chosen.c), lo, hi)], "degree int, c double, lo array<double>, hi array<double>").write.mode(
-        "overwrite").parquet(f"{out}/model/transform")
+    if moments:
+        (model,) = LG.fit_models(blocks, [fresh(settings[best], None)])
+        state = (model.degree, model.c, model.used.tolist(), model.shift.tolist(), model.factor.tolist(), model.params.tolist())
+        spark.createDataFrame([state], "degree int, c double, used array<int>, shift array<double>, factor array<double>, params array<double>").write.mode(
+            "overwrite").parquet(f"{out}/model")
     folded.unpersist()
-    table = [(s.degree, float(s.c), float(scores[i]), i == best) for i, s in enumerate(settings)]
-    result = spark.createDataFrame(table, "degree int, c double, mean_accuracy double, chosen boolean")
-    result.write.mode("overwrite").parquet(f"{out}/grid")
-    return spark.read.parquet(f"{out}/grid")
+    table = [(degree, c, means[i], i == best) for i, (degree, c) in enumerate(settings)]
+    return spark.createDataFrame(table, "degree int, c double, mean_accuracy double, chosen boolean")
 
 
 def softmax_rows(images: DataFrame) -> DataFrame:
@@ -521,3 +521,69 @@ def digit_svm_one_vs_one(spark: SparkSession, root: str, gamma: float = 1.0 / IM
     test = ids(scaled.where(F.col("split") == "test"))
     return pairwise_vote(svm_decisions(support, bias, test, gamma)).select(
         F.col("qid").alias("image_id"), F.col("predicted").cast("int"))
+
+
+STAGE_COMPONENTS = [0, 20]
+
+
+def _fold_moments(folded: DataFrame, folds: int) -> list[tuple]:
+    """Rows, mean, covariance and range of the pixels of each fold."""
+    out = []
+    for f in range(folds):
+        part = folded.where(F.col("fold") == f)
+        if not part.isEmpty():
+            out.append((f, *DC.covariance(part, "features"), *map(np.array, FT.minmax_arrays(part, "features"))))
+    return out
+
+
+def _pooled(moments: list[tuple]) -> tuple:
+    """The moments of several folds together."""
+    n = sum(m[1] for m in moments)
+    mean = sum(m[1] * m[2] for m in moments) / n
+    covariance = sum(m[1] * (m[3] + np.outer(m[2] - mean, m[2] - mean)) for m in moments) / n
+    return mean, covariance, np.min([m[4] for m in moments], axis=0), np.max([m[5] for m in moments], axis=0)
+
+
+def digit_stage_search(spark: SparkSession, root: str, out: str | None = None, folds: int = 5) -> DataFrame:
+    """Six chains of scaling, projection and logistic regression, scored by cross-validation.
+
+    Every stage is fitted without the held-out fold: scalings and projections follow from the
+    moments of the other folds, and all classifiers are fitted in the same passes.  The best
+    chain is then fitted on all labelled images, saved as one pipeline model, reloaded, and
+    its predictions of the test images written next to it with a check of the reload.
+    """
+    images = valid_images(spark, root)
+    labelled = _train(images).where(F.col("label").isNotNull())
+    folded = stratified_folds(labelled, "label", "image_id", k=folds).persist()
+    moments = _fold_moments(folded, folds)
+    models, chains = [], [(kind, k) for kind in ST.SCALINGS for k in STAGE_COMPONENTS]
+    for held_out in [m[0] for m in moments] if len(moments) > 1 else []:
+        mean, covariance, lo, hi = _pooled([m for m in moments if m[0] != held_out])
+        for kind, k in chains:
+            shift, factor = ST.scaling(kind, lo, hi, mean, np.sqrt(np.diag(covariance)))
+            leading = DC.principal_components(covariance * np.outer(factor, factor), k) if k else []
+            matrix = np.array([v for _, _, v in leading]).T if k else None
+            models.append(LG.Model(IMAGE_SIZE, CLASSES, held_out=held_out, shift=shift, factor=factor, components=matrix))
+    blocks = LG.packed_blocks(folded, "features", "label", "fold")
+    scores = LG.held_out_accuracy(blocks, LG.fit_models(blocks, models))
+    means = [float(np.mean(scores[i :: len(chains)])) if scores else None for i in range(len(chains))]
+    best = TU.first_best(means) if scores else 0
+    out = out or work_dir(spark, "digit_stage_search")
+    if moments:
+        kind, k = chains[best]
+        stages = [ST.ArrayScaler(kind=kind), *([ST.ArrayProjector(k=k)] if k else []), ST.ArrayLogistic(classes=CLASSES)]
+        chain = Pipeline(stages=stages).fit(labelled)
+        chain.write().overwrite().save(f"{out}/model")
+        test = images.where(F.col("split") == "test")
+        predict_saved_chain(spark, f"{out}/model", test).write.mode("overwrite").parquet(f"{out}/predictions")
+        before = chain.transform(test).select("image_id", F.col("predicted").alias("before"))
+        differ = before.join(spark.read.parquet(f"{out}/predictions"), "image_id", "full_outer").where(~F.col("before").eqNullSafe(F.col("predicted"))).count()
+        spark.createDataFrame([(differ == 0, differ)], "reload_equal boolean, differing long").write.mode("overwrite").parquet(f"{out}/reload_check")
+    folded.unpersist()
+    table = [(kind, k, means[i], i == best) for i, (kind, k) in enumerate(chains)]
+    return spark.createDataFrame(table, "scaling string, components int, mean_accuracy double, chosen boolean")
+
+
+def predict_saved_chain(spark: SparkSession, model: str, images: DataFrame) -> DataFrame:
+    """Predictions of images by a chain that :func:`digit_stage_search` saved earlier."""
+    return PipelineModel.load(model).transform(images).select("image_id", "predicted")
