@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.random import uniform
+from larkspur.operators import class_trees as CT
 from larkspur.operators import cluster as CL
 from larkspur.operators import decomposition as DC
 from larkspur.operators import features as FT
@@ -587,3 +588,49 @@ def digit_stage_search(spark: SparkSession, root: str, out: str | None = None, f
 def predict_saved_chain(spark: SparkSession, model: str, images: DataFrame) -> DataFrame:
     """Predictions of images by a chain that :func:`digit_stage_search` saved earlier."""
     return PipelineModel.load(model).transform(images).select("image_id", "predicted")
+
+
+def _tree_rows(images: DataFrame) -> DataFrame:
+    """Labelled training images; every fourth id is held out."""
+    held = F.pmod(F.col("image_id"), F.lit(4)) == 0
+    return _train(images).where(F.col("label").isNotNull()).select("image_id", "features", "label", held.alias("held"))
+
+
+def _share_right(leaves: list, side: str) -> float | None:
+    counts = [(getattr(leaf, side), leaf.prediction) for leaf in leaves]
+    total = sum(sum(c) for c, _ in counts)
+    return float(sum(c[k] for c, k in counts) / total) if total else None
+
+
+def digit_tree_depth_sweep(spark: SparkSession, root: str, deepest: int = 10) -> DataFrame:
+    """Leaves and accuracy of one entropy tree for every depth limit; the deepest tree holds all the others."""
+    rows = _tree_rows(valid_images(spark, root)).persist()
+    one = rows.select(F.lit(0).alias("tree"), "features", "label", F.when(F.col("held"), 0.0).otherwise(1.0).alias("weight"))
+    nodes = CT.grow_class_trees(one, CLASSES, deepest) if not rows.where("not held").isEmpty() else []
+    rows.unpersist()
+    table = []
+    for limit in range(deepest + 1):
+        leaves = CT.leaves_at(nodes, limit)
+        table.append((limit, len(leaves), _share_right(leaves, "grown"), _share_right(leaves, "held_out")))
+    return spark.createDataFrame(table, "max_depth int, leaves long, train_accuracy double, test_accuracy double")
+
+
+def digit_forest_bagging(spark: SparkSession, root: str, trees: int = 10, depth: int = 3) -> DataFrame:
+    """Accuracy of two random forests, one on bootstrap samples and one on all rows, grown in the same passes."""
+    rows = _tree_rows(valid_images(spark, root)).persist()
+    grown = rows.where("not held").select(F.col("image_id").alias("id"), "features", "label")
+    bagged = CT.exact_samples(grown, trees, SEED).join(grown, "id").select("tree", "features", "label", F.col("weight").cast("double").alias("weight"))
+    whole = grown.select(F.explode(F.sequence(F.lit(trees), F.lit(2 * trees - 1))).alias("tree"), "features", "label", F.lit(1.0).alias("weight"))
+    mask = lambda: uniform(SEED, "tree_mask", "tree", "node", "feature") < 0.5
+    samples = bagged.unionByName(whole).persist()
+    nodes = CT.grow_class_trees(samples, CLASSES, depth, mask) if not grown.isEmpty() else []
+    table = []
+    for bagging in (False, True):
+        mine = [n for n in nodes if (n.tree < trees) == bagging]
+        guess = CT.forest_prediction(F.col("features"), mine, CLASSES) if mine else F.lit(None)
+        right = rows.select("held", (guess == F.col("label")).cast("double").alias("right"))
+        share = {r["held"]: (r["n"], r["share"]) for r in right.groupBy("held").agg(F.count(F.lit(1)).alias("n"), F.avg("right").alias("share")).collect()}
+        table.append((bagging, share.get(True, (0, None))[0], share.get(False, (0, None))[1], share.get(True, (0, None))[1]))
+    samples.unpersist()
+    rows.unpersist()
+    return spark.createDataFrame(table, "bagging boolean, n long, train_accuracy double, test_accuracy double")
