@@ -58,7 +58,7 @@ def _wire(data: bytes):
 class PieceModel:
     """A SentencePiece model: encodes texts to ids and back, with a memory of ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 400_000, verify: bool = True):
+    def __init__(self, path: str, limit: int = 200_000, verify: bool = True):
         with open(path, "rb") as f:
             data = f.read()
         self.pieces, kind, normal = [], {}, {}
@@ -119,8 +119,8 @@ class PieceModel:
 
     def _learn(self, units: list[str]) -> None:
         """Encode new units and compare them with the original library, which must agree."""
-        for at in range(0, len(units), 20_000):
-            part = units[at : at + 20_000]
+        for at in range(0, len(units), 5_000):
+            part = units[at : at + 5_000]
             found = [e.ids for e in self.encoder.encode_batch_fast(part, add_special_tokens=False)]
             if self.judge:
                 self._compare(part, found)
@@ -183,9 +183,9 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
         coder = PieceModel(model)
         for batch in batches:
             texts, at = ["" if t is None else t for t in batch["text"].to_pylist()], 0
-            while at < len(texts):  # a few MB of text at a time
+            while at < len(texts):  # about a MB of text at a time
                 upto, size = at, 0
-                while upto < len(texts) and size < 4_000_000:
+                while upto < len(texts) and size < 1_000_000:
                     size += len(texts[upto])
                     upto += 1
                 ids = coder.encode(texts[at:upto])
