@@ -285,7 +285,7 @@ def digit_parity_grid_search(spark: SparkSession, root: str, out: str | None = N
         (model,) = LG.fit_models(blocks, [fresh(settings[best], None)])
         state = (model.degree, model.c, model.used.tolist(), model.shift.tolist(), model.factor.tolist(), model.params.tolist())
         spark.createDataFrame([state], "degree int, c double, used array<int>, shift array<double>, factor array<double>, params array<double>").write.mode(
-            "overwrite").parquet(f"{out}/model")
+            "overwrite").parquet(f"{out}/model/weights")
     folded.unpersist()
     table = [(degree, c, means[i], i == best) for i, (degree, c) in enumerate(settings)]
     return spark.createDataFrame(table, "degree int, c double, mean_accuracy double, chosen boolean")
