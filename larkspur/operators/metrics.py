@@ -110,20 +110,20 @@ def weighted_entropy(counts: list[Column]) -> Column:
     return -sum(terms[1:], terms[0])
 
 
-def macro_f1(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """n, accuracy and the unweighted mean F1 over classes present as actual or predicted."""
+def macro_f1(df: DataFrame, actual: str, predicted: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """n, accuracy and the unweighted mean F1 over classes present as actual or predicted, per group of ``by``."""
     hit = F.col(actual) == F.col(predicted)
     sides = F.explode(F.array(
         F.struct(F.col(actual).alias("cls"), F.lit(True).alias("is_actual"), hit.alias("hit")),
         F.struct(F.col(predicted).alias("cls"), F.lit(False).alias("is_actual"), hit.alias("hit")),
     ))
-    per_class = df.select(sides.alias("e")).groupBy(F.col("e.cls").alias("cls")).agg(
+    per_class = df.select(*by, sides.alias("e")).groupBy(*by, F.col("e.cls").alias("cls")).agg(
         F.count_if(F.col("e.is_actual") & F.col("e.hit")).alias("tp"),
         F.count_if(~F.col("e.is_actual") & ~F.col("e.hit")).alias("fp"),
         F.count_if(F.col("e.is_actual") & ~F.col("e.hit")).alias("fn"),
     )
     n = F.sum(F.col("tp") + F.col("fn"))
-    return per_class.agg(
+    return per_class.groupBy(*by).agg(
         n.cast("bigint").alias("n"),
         ratio(F.sum("tp"), n).alias("accuracy"),
         F.avg(f1(F.col("tp"), F.col("fp"), F.col("fn"))).alias("macro_f1"),

@@ -94,9 +94,11 @@ def corpus_variant_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return D.spelling_dictionary(train)
 
 
-def parse_variant_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """The dictionary file parsed to one row per plain key."""
-    return parse_variant_lines(read_table(spark, root, "variant_lines").select("line"))
+def parse_variant_dictionary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The dictionary file parsed to one row per plain key, stored as the table ``<out>/dictionary``."""
+    path = f"{out or work_dir(spark, 'variant_dictionary')}/dictionary"
+    parse_variant_lines(read_table(spark, root, "variant_lines").select("line")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def restore_by_top_variant(spark: SparkSession, root: str) -> DataFrame:

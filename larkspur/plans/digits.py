@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,13 +28,15 @@ from larkspur.operators import decomposition as DC
 from larkspur.operators import features as FT
 from larkspur.operators import gradient as G
 from larkspur.operators import logistic as LG
+from larkspur.operators import metrics as M
 from larkspur.operators import stages as ST
 from larkspur.operators import svm as SV
 from larkspur.operators import tuning as TU
 from larkspur.operators.selection import stratified_folds
 from larkspur.operators.neighbors import dense_knn, rbf_kernel_sums
 from larkspur.session import work_dir
-from larkspur.sources.ingest import write_quarantine
+from larkspur.sources.archives import read_array_archives
+from larkspur.sources.ingest import write_load
 from larkspur.sources.loaders import IMAGE_SIZE, digit_images_checked
 from larkspur.sources.tables import read_table
 
@@ -48,11 +51,21 @@ def valid_images(spark: SparkSession, root: str) -> DataFrame:
 
 def load_digit_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validated feature rows of 784 doubles; malformed images quarantined with a reason."""
-    out = out or work_dir(spark, "digit_images")
-    valid, bad = digit_images_checked(read_table(spark, root, "digit_images"))
-    valid.write.mode("overwrite").parquet(f"{out}/features")
-    write_quarantine(bad, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/features")
+    checked = digit_images_checked(read_table(spark, root, "digit_images"))
+    return write_load(*checked, out or work_dir(spark, "digit_images"), "features")
+
+
+def archived_digits(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of the array archives ``writer-<id>-<kind>.npz`` in a folder, one archive per writer and kind.
+
+    Returns (writer_id, labelled, position, features, label): ``labelled`` tells whether the
+    archive has labels, ``position`` is the image's place in it.
+    """
+    rows = read_array_archives(spark, folder)
+    writer = F.regexp_extract("path", r"writer-(-?\d+)-[^/]*$", 1)
+    return rows.select(
+        F.when(writer != "", writer.cast("bigint")).alias("writer_id"), F.col("target").isNotNull().alias("labelled"),
+        F.col("row").cast("int").alias("position"), "features", F.col("target").cast("int").alias("label"))
 
 
 def _train(images: DataFrame) -> DataFrame:
@@ -116,6 +129,28 @@ def digit_knn_classify(spark: SparkSession, root: str) -> DataFrame:
     return vote(digit_knn_neighbours(spark, root))
 
 
+def digit_knn_tuning(spark: SparkSession, root: str, norms: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Leave-one-out accuracy of 5-NN on labelled training images for every distance norm and vote weighting."""
+    weightings = ("uniform", "inverse", "softmax")
+    labelled = _train(valid_images(spark, root)).where(F.col("label").isNotNull())
+    scaled = minmax_scaled(labelled, fit_on=labelled).select("image_id", "features", "label").persist()
+    labels = scaled.select("image_id", "label")
+    rows = scaled.select(F.col("image_id").alias("qid"), "features")
+    scores = []
+    for p in norms:
+        top = dense_knn(rows, rows.withColumnRenamed("qid", "cid"), K_NEIGHBOURS, exclude_self=True, p=p)
+        neigh = top.join(labels.select(F.col("image_id").alias("cid"), F.col("label").alias("neighbour_label")), on="cid")
+        votes = vote(neigh.select(F.col("qid").alias("image_id"), "distance", "neighbour_label"), weightings)
+        scores.append(votes.join(labels, "image_id").groupBy("weighting").agg(
+            F.count(F.lit(1)).alias("n"), M.accuracy(F.col("label"), F.col("predicted")).alias("accuracy")
+        ).select(F.lit(p).alias("p"), "weighting", "n", "accuracy"))
+    table = reduce(DataFrame.unionByName, scores)
+    # One row per setting, so a single window over all of them stays small.
+    place = F.array_position(F.array(*[F.lit(w) for w in weightings]), F.col("weighting"))
+    first = F.row_number().over(Window.orderBy(F.desc("accuracy"), "p", place))
+    return table.withColumn("best", first == 1)
+
+
 def digit_knn_holdout_errors(spark: SparkSession, root: str) -> DataFrame:
     """Leave-one-out 5-NN with uniform votes over labelled training images; one error example per class."""
     labelled = _train(valid_images(spark, root)).where(F.col("label").isNotNull())

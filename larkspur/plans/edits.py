@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larkspur.operators import metrics as M
 from larkspur.operators.resample import bootstrap_sums, value_groups
 from larkspur.session import work_dir
-from larkspur.sources.ingest import upsert_by_key, write_quarantine
+from larkspur.sources.ingest import upsert_by_key
 from larkspur.sources.loaders import edit_ratings_checked
 from larkspur.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def ingest_edit_ratings(spark: SparkSession, root: str, out: str | None = None)
     """Upsert valid ratings by rating_id into a Parquet table; quarantine the rest."""
     out = out or work_dir(spark, "edit_ratings")
     valid, bad = edit_ratings_checked(read_table(spark, root, "edit_ratings"))
-    write_quarantine(bad, f"{out}/quarantine")
+    upsert_by_key(spark, bad, f"{out}/quarantine", "rating_id")
     return upsert_by_key(spark, valid, f"{out}/table", "rating_id")
 
 

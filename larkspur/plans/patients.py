@@ -16,7 +16,7 @@ from larkspur.functions.random import uniform
 from larkspur.operators import gradient as G
 from larkspur.operators import linear as L
 from larkspur.session import work_dir
-from larkspur.sources.ingest import write_quarantine
+from larkspur.sources.ingest import write_load
 from larkspur.sources.loaders import PATIENT_FEATURES, patient_features
 from larkspur.sources.tables import read_table
 
@@ -38,9 +38,8 @@ def with_part(rows: DataFrame) -> DataFrame:
 
 def patient_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """measure_id, ten features, progression; rows with a null feature quarantined."""
-    valid, bad = patient_features(read_table(spark, root, "patient_measures"))
-    write_quarantine(bad, f"{out or work_dir(spark, 'patient_features')}/quarantine")
-    return valid
+    checked = patient_features(read_table(spark, root, "patient_measures"))
+    return write_load(*checked, out or work_dir(spark, "patient_features"), "features")
 
 
 def patient_train_test_split(spark: SparkSession, root: str, test_share: float = 0.15, seed: int = SEED) -> DataFrame:

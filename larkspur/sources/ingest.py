@@ -45,5 +45,16 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
+def write_load(valid: DataFrame, bad: DataFrame, path: str, table: str) -> DataFrame:
+    """Store one load's valid rows, quarantined rows and the counts of both; return the valid rows as stored.
+
+    A repeated load replaces all three. ``<path>/counts`` has one row: valid, quarantined.
+    """
+    spark = valid.sparkSession
+    stored = {}
+    for name, rows in ((table, valid), ("quarantine", bad)):
+        rows.write.mode("overwrite").parquet(f"{path}/{name}")
+        stored[name] = spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+    counts = [(stored[table].count(), stored["quarantine"].count())]
+    spark.createDataFrame(counts, "valid long, quarantined long").write.mode("overwrite").parquet(f"{path}/counts")
+    return stored[table]
