@@ -101,6 +101,14 @@ def parse_variant_dictionary(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(path)
 
 
+def dictionary_extend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The dictionary with the training paragraphs' missing spellings, stored as ``<out>/extended``, so that the gate keeps them."""
+    out = out or work_dir(spark, "variant_dictionary")
+    train = stripped_paragraphs(spark, root).where(F.col("split") == "train")
+    D.extend_dictionary(parse_variant_dictionary(spark, root, out), train).write.mode("overwrite").parquet(f"{out}/extended")
+    return spark.read.parquet(f"{out}/extended")
+
+
 def restore_by_top_variant(spark: SparkSession, root: str) -> DataFrame:
     """Restore test paragraphs with each plain word's most frequent training spelling."""
     paragraphs = stripped_paragraphs(spark, root)

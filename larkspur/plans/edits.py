@@ -137,6 +137,28 @@ def edit_metric_correlation(spark: SparkSession, root: str, replicates: int = 20
     return corr.select(F.col("beta_index").cast("int"), "beta", "pearson", first_best.alias("best"))
 
 
+def annotator_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well each annotator agrees with the others who rated the same sentences, and how harsh or lenient they are.
+
+    A rating's reference is the mean of all ratings that others gave its sentence: the sentence's
+    sum less the annotator's own, so ratings are never paired with each other. Returns
+    (annotator_id, n, shared, bias, agreement); ratings without others count only in ``n``.
+    """
+    ratings = valid_ratings(spark, root).select("annotator_id", "sentence_id", F.col("human_rating").cast("double").alias("rating"))
+    own = ratings.groupBy("sentence_id", "annotator_id").agg(F.sum("rating").alias("own_sum"), F.count("rating").alias("own_n"))
+    whole = own.groupBy("sentence_id").agg(F.sum("own_sum").alias("all_sum"), F.sum("own_n").alias("all_n"))
+    others = own.join(whole, "sentence_id").select(
+        "sentence_id", "annotator_id",
+        F.try_divide(F.col("all_sum") - F.col("own_sum"), F.col("all_n") - F.col("own_n")).alias("reference"))
+    shared = F.col("reference").isNotNull()
+    return ratings.join(others, ["sentence_id", "annotator_id"], "left").groupBy("annotator_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(shared).alias("shared"),
+        F.avg(F.col("rating") - F.col("reference")).alias("bias"),
+        M.pearson(F.when(shared, F.col("rating")), F.col("reference")).alias("agreement"),
+    )
+
+
 VALID_RATINGS_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY rating_id ORDER BY received_at) AS _r FROM edit_ratings
@@ -195,3 +217,15 @@ SELECT r.range::INTEGER AS bin, b.lo + r.range * ((b.hi - b.lo) / 10) AS lower,
        coalesce(c.cnt, 0)::BIGINT AS count, 100.0 * coalesce(c.cnt, 0) / b.n AS percent
 FROM range(10) r CROSS JOIN b LEFT JOIN c ON c.bin = r.range
 """
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+r AS (SELECT a.annotator_id, a.human_rating::DOUBLE AS rating,
+             (SELECT avg(b.human_rating) FROM v b
+              WHERE b.sentence_id = a.sentence_id AND b.annotator_id <> a.annotator_id) AS reference
+      FROM v a)
+SELECT annotator_id, count(*) AS n, count(reference) AS shared, avg(rating - reference) AS bias,
+  CASE WHEN min(rating) FILTER (reference IS NOT NULL) < max(rating) FILTER (reference IS NOT NULL)
+        AND min(reference) < max(reference) THEN corr(rating, reference) END AS agreement
+FROM r GROUP BY 1
+"""

@@ -12,6 +12,7 @@ from larkspur.plans import accent, blobs, edits, essays, patients, posts, thyroi
 ORACLES = [
     (edits.edit_confusion_totals, edits.EDIT_CONFUSION_TOTALS_SQL),
     (edits.edit_fbeta_by_annotator, edits.EDIT_FBETA_BY_ANNOTATOR_SQL),
+    (edits.annotator_agreement, edits.ANNOTATOR_AGREEMENT_SQL),
     (edits.edit_rating_value_counts, edits.EDIT_RATING_VALUE_COUNTS_SQL),
     (edits.edit_rating_percentiles, edits.EDIT_RATING_PERCENTILES_SQL),
     (edits.edit_rating_histogram, edits.EDIT_RATING_HISTOGRAM_SQL),

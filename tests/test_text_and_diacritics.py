@@ -71,6 +71,17 @@ def test_spelling_dictionary_counts_and_top_variant(spark):
     assert got["Caj"] == (["Čaj"], 1, "Čaj")
 
 
+def test_extended_dictionary_adds_missing_spellings_once(spark):
+    corpus = D.strip_corpus(spark.createDataFrame([(1, "být byt být Čaj nový")], "para_id long, text string"))
+    listed = spark.createDataFrame([("byt", ["byt", "býť"]), ("solo", [])], "plain string, variants array<string>")
+    extended = D.extend_dictionary(listed, corpus)
+    assert {r[0]: tuple(r[1:]) for r in extended.collect()} == {
+        "byt": (["byt", "být", "býť"], ["být"], 2), "solo": ([], [], 0),
+        "Caj": (["Čaj"], ["Čaj"], 1), "novy": (["nový"], ["nový"], 1)}
+    again = D.extend_dictionary(extended.select("plain", "variants"), corpus)
+    assert again.where(F.size("added") > 0).count() == 0
+
+
 def test_array_archives_round_trip(spark, scratch):
     import numpy as np
 
