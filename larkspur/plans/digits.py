@@ -138,7 +138,7 @@ def digit_knn_tuning(spark: SparkSession, root: str, norms: tuple[int, ...] = (1
     rows = scaled.select(F.col("image_id").alias("qid"), "features")
     scores = []
     for p in norms:
-        top = dense_knn(rows, rows.withColumnRenamed("qid", "cid"), K_NEIGHBOURS, exclude_self=True, p=p)
+        top = dense_knn(rows, rows.withColumnRenamed("qid", "cid"), K_NEIGHBOURS, exclude_self=True, p=p, block_rows=500)
         neigh = top.join(labels.select(F.col("image_id").alias("cid"), F.col("label").alias("neighbour_label")), on="cid")
         votes = vote(neigh.select(F.col("qid").alias("image_id"), "distance", "neighbour_label"), weightings)
         scores.append(votes.join(labels, "image_id").groupBy("weighting").agg(
