@@ -28,6 +28,11 @@ class Moments:
     sx: np.ndarray  # sum dx
     sy: float  # sum dy
 
+    def __add__(self, other: Moments) -> Moments:
+        """Moments of both sets of rows, which must have the same centre."""
+        sums = {name: getattr(self, name) + getattr(other, name) for name in ("n", "xx", "xy", "yy", "sx", "sy")}
+        return Moments(cx=self.cx, cy=self.cy, **sums)
+
     def centred(self) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
         """Means and cross-products about the rows' own means."""
         mx = self.cx + self.sx / self.n
@@ -44,21 +49,31 @@ def feature_means(df: DataFrame, features: str, label: str, d: int) -> tuple[np.
 
 def moments(df: DataFrame, features: str, label: str, d: int, centre: tuple[np.ndarray, float]) -> Moments:
     """One partially aggregated pass: counts, sums and cross-products of deviations from ``centre``."""
+    return _as_moments(df.agg(*_deviation_sums(features, label, d, centre)).first(), d, centre)
+
+
+def moments_by(df: DataFrame, group: str, features: str, label: str, d: int, centre: tuple[np.ndarray, float]) -> dict:
+    """The moments of every group, from one pass; there must be few groups."""
+    rows = df.groupBy(group).agg(*_deviation_sums(features, label, d, centre)).collect()
+    return {row[0]: _as_moments(row[1:], d, centre) for row in rows}
+
+
+def _deviation_sums(features: str, label: str, d: int, centre: tuple[np.ndarray, float]) -> list[Column]:
     cx, cy = centre
     xs = [F.col(features)[i] - F.lit(float(cx[i])) for i in range(d)]
     y = F.col(label) - F.lit(float(cy))
     aggs = [F.count(F.lit(1)), F.sum(y * y), F.sum(y)]
     aggs += [F.sum(x) for x in xs] + [F.sum(x * y) for x in xs]
-    aggs += [F.sum(xs[i] * xs[j]) for i in range(d) for j in range(i, d)]
-    vals = [0.0 if v is None else float(v) for v in df.agg(*aggs).first()]
+    return aggs + [F.sum(xs[i] * xs[j]) for i in range(d) for j in range(i, d)]
+
+
+def _as_moments(sums, d: int, centre: tuple[np.ndarray, float]) -> Moments:
+    vals = [0.0 if v is None else float(v) for v in sums]
     xx = np.zeros((d, d))
-    pos = 3 + 2 * d
-    for i in range(d):
-        for j in range(i, d):
-            xx[i, j] = xx[j, i] = vals[pos]
-            pos += 1
+    upper = np.triu_indices(d)
+    xx[upper] = xx.T[upper] = vals[3 + 2 * d :]
     return Moments(
-        n=int(vals[0]), cx=np.asarray(cx, dtype=float), cy=float(cy), xx=xx,
+        n=int(vals[0]), cx=np.asarray(centre[0], dtype=float), cy=float(centre[1]), xx=xx,
         xy=np.array(vals[3 + d : 3 + 2 * d]), yy=vals[1], sx=np.array(vals[3 : 3 + d]), sy=vals[2],
     )
 

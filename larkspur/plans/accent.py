@@ -9,12 +9,15 @@ regrouping after an explode needs no further exchange.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import blank_separated, code_points, tokens
 from larkspur.operators import context_marks as CM
 from larkspur.operators import diacritics as D
+from larkspur.operators import letter_networks as LN
 from larkspur.session import work_dir
 from larkspur.sources.dictionary import parse_variant_lines
 from larkspur.sources.tables import read_table
@@ -153,7 +156,7 @@ def _restore(spark: SparkSession, root: str, per_letter: bool, out: str) -> tupl
 
 
 def restoration_quality(restored: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: the shares of words and of letters that can carry a mark that equal their target."""
+    """One row: how many words and letters that can carry a mark there are, and the shares that equal their target."""
 
     def equal(pieces, kept=None) -> Column:
         pairs = F.arrays_zip(pieces(F.col("restored")).alias("r"), pieces(F.col("target")).alias("t"))
@@ -163,7 +166,9 @@ def restoration_quality(restored: DataFrame, test: DataFrame) -> DataFrame:
     can_carry = lambda z: F.lower(D.strip_marks(z["t"])).isin(*D.CANDIDATE_LETTERS)
     scored = restored.join(test.select("para_id", "target"), "para_id").select(
         equal(tokens).alias("word"), equal(code_points, can_carry).alias("letter"))
-    return scored.agg(*[F.try_divide(F.sum(f"{x}.right"), F.sum(f"{x}.all")).alias(f"{x}_accuracy") for x in ("letter", "word")])
+    parts = ("word", "letter")
+    totals = [F.coalesce(F.sum(f"{x}.all"), F.lit(0)).cast("long").alias(f"{x}s") for x in parts]
+    return scored.agg(*totals, *[F.try_divide(F.sum(f"{x}.right"), F.sum(f"{x}.all")).alias(f"{x}_accuracy") for x in parts])
 
 
 def restore_per_letter(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -189,3 +194,45 @@ def restore_with_dictionary(spark: SparkSession, root: str, out: str | None = No
     result = spark.read.parquet(f"{out}/restored")
     restoration_quality(result, test).write.mode("overwrite").parquet(f"{out}/gated_report")
     return result
+
+
+#: Hidden layers that are tried for each letter.
+LETTER_SHAPES = ["50", "100", "250", "250-100"]
+
+
+def restore_shape_search(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Which network serves each letter best on held-out paragraphs.
+
+    The chosen networks are fitted again on all training paragraphs and saved in
+    ``out``/letters; the test paragraphs that they restore are in ``out``/restored, and
+    their accuracy is in ``out``/report.
+    """
+    out = out or work_dir(spark, "restore_shape_search")
+    paragraphs = stripped_paragraphs(spark, root)
+    train, test = (paragraphs.where(F.col("split") == part) for part in ("train", "test"))
+    held = F.pmod("para_id", F.lit(5)) == 0
+    tried = LN.fit_letters(train.where(~held), {letter: LETTER_SHAPES for letter in D.CANDIDATE_LETTERS}, f"{out}/tried")
+    LN.shape_accuracy(train.where(held), tried, LETTER_SHAPES).write.mode("overwrite").parquet(f"{out}/search")
+    search = spark.read.parquet(f"{out}/search")
+    chosen = {r["letter"]: [r["hidden"]] for r in search.where("chosen").collect()}
+    LN.fit_letters(train, chosen, f"{out}/passes").write.mode("overwrite").parquet(f"{out}/letters")
+    LN.restore_letters(test, spark.read.parquet(f"{out}/letters")).write.mode("overwrite").parquet(f"{out}/restored")
+    restoration_quality(spark.read.parquet(f"{out}/restored"), test).write.mode("overwrite").parquet(f"{out}/report")
+    return search
+
+
+def restore_compare(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every restorer, and the plain text, scored on the same test paragraphs by word and by letter."""
+    out = out or work_dir(spark, "restore_compare")
+    test = stripped_paragraphs(spark, root).where(F.col("split") == "test")
+    gated = restore_with_dictionary(spark, root, f"{out}/dictionary")
+    restorers = {
+        "plain": test.select("para_id", F.col("plain").alias("restored")),
+        "top_variant": restore_by_top_variant(spark, root).select("para_id", "restored"),
+        "global": restore_global_model(spark, root, f"{out}/global"),
+        # The gate works on what the letter models restored.
+        "per_letter": spark.read.parquet(f"{out}/dictionary/letters"),
+        "dictionary": gated,
+    }
+    scores = [restoration_quality(restored, test).withColumn("restorer", F.lit(name)) for name, restored in restorers.items()]
+    return reduce(DataFrame.unionByName, scores).select("restorer", "words", "word_accuracy", "letters", "letter_accuracy")

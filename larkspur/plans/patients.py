@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.random import uniform
 from larkspur.operators import gradient as G
 from larkspur.operators import linear as L
+from larkspur.operators.selection import smallest_digests
 from larkspur.session import work_dir
 from larkspur.sources.ingest import write_load
 from larkspur.sources.loaders import PATIENT_FEATURES, patient_features
@@ -42,8 +43,16 @@ def patient_feature_table(spark: SparkSession, root: str, out: str | None = None
     return write_load(*checked, out or work_dir(spark, "patient_features"), "features")
 
 
-def patient_train_test_split(spark: SparkSession, root: str, test_share: float = 0.15, seed: int = SEED) -> DataFrame:
-    """Seeded split by a hash of measure_id: membership never depends on order or partitioning."""
+def patient_train_test_split(spark: SparkSession, root: str, test_share: float = 0.15, seed: int = SEED, test_rows: int | None = None) -> DataFrame:
+    """Seeded split by a hash of measure_id: membership never depends on order or partitioning.
+
+    With ``test_rows``, exactly that many rows are test rows (all, if there are fewer).
+    """
+    if test_rows is not None:
+        rows = feature_rows(spark, root)
+        digest = F.md5(F.concat_ws(":", F.lit(str(seed)), "measure_id"))
+        bound = smallest_digests(rows, digest, [min(test_rows, rows.count())])[0]
+        return rows.select("measure_id", F.when(digest < bound, "test").otherwise("train").alias("part"))
     u = uniform(seed, "split", F.col("measure_id"))
     return feature_rows(spark, root).select("measure_id", F.when(u < test_share, "test").otherwise("train").alias("part"))
 
@@ -87,6 +96,30 @@ def patient_linear_regression(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def patient_learning_curve(spark: SparkSession, root: str, smallest: int = 100) -> DataFrame:
+    """Training and test RMSE of the least-squares fit as its training rows double, up to all of them.
+
+    Rows join the fit in the order of a digest of their id, so larger fits include smaller
+    ones.  Each row is read once for all sizes: its moments count from the size it joins at.
+    """
+    rows = feature_rows(spark, root)
+    train, test = rows.where(~is_test(F.col("measure_id"))), rows.where(is_test(F.col("measure_id")))
+    sizes, n = [], train.count()
+    while smallest * 2 ** len(sizes) < n:
+        sizes.append(smallest * 2 ** len(sizes))
+    digest = F.md5(F.col("measure_id").cast("string"))
+    joins = sum(((digest >= bound).cast("int") for bound in smallest_digests(train, digest, sizes)), F.lit(0))
+    centre = L.feature_means(train, "features", "label", D)
+    steps = L.moments_by(train.withColumn("step", joins), "step", "features", "label", D, centre)
+    m_test = L.moments(test, "features", "label", D, centre)
+    curve, fitted = [], None
+    for step in sorted(steps):
+        fitted = steps[step] if fitted is None else fitted + steps[step]
+        w, b = L.solve_ridge(fitted, 0.0)
+        curve.append((fitted.n, L.rmse(fitted, w, b), L.rmse(m_test, w, b) if m_test.n else None))
+    return spark.createDataFrame(curve, "n_train long, train_rmse double, test_rmse double")
+
+
 def ridge_alphas(count: int = 500, lo: float = 0.01, hi: float = 10.0) -> np.ndarray:
     return np.geomspace(lo, hi, count)
 

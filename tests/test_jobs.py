@@ -25,6 +25,7 @@ ORACLES = [
     (patients.patient_train_test_split, patients.PATIENT_TRAIN_TEST_SPLIT_SQL),
     (thyroid.thyroid_label_impurity, thyroid.THYROID_LABEL_IMPURITY_SQL),
     (thyroid.thyroid_root_split, thyroid.THYROID_ROOT_SPLIT_SQL),
+    (thyroid.thyroid_delivery_drift, thyroid.THYROID_DELIVERY_DRIFT_SQL),
     (essays.load_essays, essays.LOAD_ESSAYS_SQL),
     (accent.strip_diacritics, accent.STRIP_DIACRITICS_SQL),
     (accent.parse_variant_dictionary, accent.PARSE_VARIANT_DICTIONARY_SQL),
