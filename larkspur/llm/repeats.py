@@ -287,10 +287,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", a
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    """What is left of every document without passages of 400 bytes that occur elsewhere.
+
+    ``text`` is the remaining text; U+FFFD stands where a cut left part of a character,
+    while ``kept_sha256`` is that of the exact bytes.
+    """
     cut = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     size = (F.length("_kept") + F.col("_n_removed")).cast("long")
-    return cut.select("doc_id", size.alias("n_bytes"), F.col("_n_removed").alias("n_removed"), F.col("_n_spans").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", size.alias("n_bytes"), F.col("_n_removed").alias("n_removed"), F.col("_n_spans").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("_kept").cast("string")).alias("text"))
 
 
 def strip_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
