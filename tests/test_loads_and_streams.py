@@ -48,3 +48,10 @@ def test_daily_ratings_resume_and_count_late_copies_once(spark, small, tmp_path)
         F.count(F.lit(1)).alias("n"), F.sum("predicted_correct").alias("tp"))
     assert again.columns == ["annotator_id", "day", "n", "mean_rating", "tp", "fp", "fn", "f1"]
     assert sorted(map(tuple, again.select("annotator_id", "day", "n", "tp").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, scratch):
+    spark.read.parquet(f"{small}/edit_ratings.parquet").repartition(3).write.parquet(f"{scratch}/tables/edit_ratings.parquet")
+    from_folder = daily_rating_stream(spark, f"{scratch}/tables", f"{scratch}/folder")
+    from_file = daily_rating_stream(spark, small, f"{scratch}/file")
+    assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_file.collect())) != []
