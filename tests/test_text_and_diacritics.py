@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from larkspur.operators.textvec import term_counts
 from larkspur.functions.text import tokens, word_ngrams
 from larkspur.operators import diacritics as D
 from larkspur.sources.dictionary import parse_variant_lines
@@ -101,3 +102,12 @@ def test_array_archives_round_trip(spark, scratch):
         assert got[("a.npz", i)][0] == a[i].tolist() and got[("a.npz", i)][1] == float(ya[i])
     for i in range(2):
         assert got[("b.npz", i)][0] == b[i].tolist() and got[("b.npz", i)][1] is None
+
+
+def test_terms_of_unique_documents_are_counted_one_by_one(spark, capsys):
+    docs = spark.createDataFrame([(1, "b a b Bé a b"), (2, ""), (3, None), (None, "a a"), (4, "x")], "id int, text string")
+    counts = term_counts(docs, "id", "text", unique=True)
+    assert sorted(map(str, counts.collect())) == sorted(map(str, term_counts(docs, "id", "text").collect()))
+    capsys.readouterr()
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out
