@@ -37,7 +37,7 @@ class WordTokenizer:
     emptied at ``limit`` words, and very long words aren't kept.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         # Tasks already fill the cores; threads of the tokenizer would only compete with them.
@@ -62,8 +62,11 @@ class WordTokenizer:
         self._encode_singly([w for w in words if not w.isalpha()])
 
     def _encode_singly(self, words: list[str]) -> None:
-        found = self.encoder.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        # What the tokenizer returns for a word takes far more memory than its ids.
+        for at in range(0, len(words), 2_000):
+            part = words[at : at + 2_000]
+            found = self.encoder.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, followed by ``end``."""
@@ -145,9 +148,9 @@ def _pack(path: str, window: int, end: int):
         for batch in batches:
             texts, docs = batch["text"].tolist(), [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
             at = 0
-            while at < len(texts):  # a few MB of text at a time
+            while at < len(texts):  # about 2 MB of text at a time
                 upto, size = at, 0
-                while upto < len(texts) and size < 4_000_000:
+                while upto < len(texts) and size < 2_000_000:
                     size += len(texts[upto])
                     upto += 1
                 for doc, ids in zip(docs[at:upto], tokenizer.encode(texts[at:upto], end), strict=True):

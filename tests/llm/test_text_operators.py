@@ -180,6 +180,21 @@ def test_packed_ids_equal_the_tokenizers_on_odd_texts():
     assert [x.tolist() for x in WordTokenizer(path).encode(texts, 1)] == [[*e.ids, 1] for e in told]
 
 
+def test_new_words_are_encoded_a_few_at_a_time():
+    tokenizer, sizes = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    real = tokenizer.encoder
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return real.encode_batch_fast(words, **options)
+
+    tokenizer.encoder = Counting()
+    text = " ".join(f"a{i}" for i in range(5_000))
+    assert tokenizer.encode([text], 1)[0].tolist() == [*real.encode(text, add_special_tokens=False).ids, 1]
+    assert max(sizes) <= 2_000
+
+
 def test_pieces_go_where_squares_grow_least():
     window, rng = 12, random.Random(6)
     packer, count = SquaresPacker(window), [0] * (window + 1)
