@@ -14,7 +14,8 @@ import string
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,19 +142,18 @@ def _pack(path: str, window: int, end: int):
             sequence += 1
 
         def flush():
-            frame = pd.DataFrame(rows, columns=[f.split()[0] for f in _FIELDS.split(", ")])
+            columns = [pa.array(values, pa.int64()) for values in zip(*rows, strict=True)]
             rows.clear()
-            return frame.astype({"doc_id": "Int64"})
+            return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _FIELDS.split(", ")])
 
         for batch in batches:
-            texts, docs = batch["text"].tolist(), [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
-            at = 0
-            while at < len(texts):  # about 2 MB of text at a time
-                upto, size = at, 0
-                while upto < len(texts) and size < 2_000_000:
-                    size += len(texts[upto])
-                    upto += 1
-                for doc, ids in zip(docs[at:upto], tokenizer.encode(texts[at:upto], end), strict=True):
+            # Only about 2 MB of text at a time leave Arrow's memory.
+            steps = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64) // 2_000_000
+            cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(steps)]
+            for at, upto in zip(cuts, cuts[1:], strict=False):
+                part = batch.slice(at, upto - at)
+                docs, texts = part["doc_id"].to_pylist(), part["text"].to_pylist()
+                for doc, ids in zip(docs, tokenizer.encode(texts, end), strict=True):
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
                         close([(doc, start, ids[start : start + window], len(ids))])
@@ -161,7 +161,6 @@ def _pack(path: str, window: int, end: int):
                         full = packer.place((doc, whole, ids[whole:].copy(), len(ids)), len(ids) - whole)
                         if full:
                             close(full)
-                at = upto
                 if rows:
                     yield flush()
         # Documents in windows that never filled are cut to fill them; the tail goes to powers of two.
@@ -202,7 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     same whenever a lost task runs again.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return source.mapInPandas(_pack(tokenizer, window, end), _FIELDS)
+    return source.mapInArrow(_pack(tokenizer, window, end), _FIELDS)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
