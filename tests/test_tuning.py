@@ -145,3 +145,16 @@ def test_ranks_hold_over_many_ranges_with_text(spark, monkeypatch):
     plain = F.row_number().over(Window.partitionBy("label").orderBy("key")) - 1
     ranked = selection.rank_within(rows, "label", "key").withColumn("expected", plain)
     assert ranked.where("_rank != expected").count() == 0 and ranked.count() == 30_000
+
+
+@pytest.mark.parametrize("degree", [1, 2, 3])
+def test_batches_are_expanded_like_tables(spark, degree):
+    rows = [(0, [0.0, 2.0, 0.0, -1.5]), (1, [1.0, 0.5, 3.0, 2.0]), (2, [0.0, 0.0, 0.0, 0.0])]
+    expand = TU.Monomials(4, degree)
+    made = expand(np.array([v for _, v in rows]))
+    assert made.shape == (3, expand.width)
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    for r in TU.with_monomials(table, F.col("v"), 4, degree, ["id"]).collect():
+        full = np.zeros(expand.width)
+        full[r["x"]["indices"]] = r["x"]["values"]
+        assert np.array_equal(made[r["id"]], full)
