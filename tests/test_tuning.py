@@ -158,3 +158,20 @@ def test_batches_are_expanded_like_tables(spark, degree):
         full = np.zeros(expand.width)
         full[r["x"]["indices"]] = r["x"]["values"]
         assert np.array_equal(made[r["id"]], full)
+
+
+def test_search_trains_each_penalty_once_on_unexpanded_rows(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id", "int(id % 2) AS fold", "double(id % 3 = 0) AS target", "array(double(id % 3), 1D) AS x")
+    settings = [TU.LogisticSetting(2, c, p, t) for c in (1.0, 10.0) for p in ("none", "l2") for t in (1e-1, 1e-9)]
+    seen, train = [], G.train
+
+    def watched(coded, model, *args, **kwargs):
+        seen.append((model.m, len(coded.first()["x"])))
+        return train(coded, model, *args, **kwargs)
+
+    monkeypatch.setattr(G, "train", watched)
+    cfg = G.SGDConfig(epochs=3, batch_size=10, lr=0.1, adam=True)
+    scores = TU.grid_search(rows, settings, lambda _, every, degree: (every, TU.Monomials(2, degree)), cfg, k=2)
+    # Without a penalty and with two strengths of it: three models for eight settings.
+    assert seen == [(3, 2), (3, 2)]
+    assert len(scores) == 8 and scores[:2] == scores[4:6]
