@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from larkspur.sources.tables import read_table
 
 BLANK = "▁"
+#: Words that are encoded in one line.
+LINE_WORDS = 200
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _DEFINED, _BYTE = 1, 2, 3, 4, 6
 #: What the original library prints for an unknown piece.
@@ -83,6 +86,7 @@ class PieceModel:
             self.prefixed and not self.squeezed and not normal.get(2)
             and not any(t == _DEFINED or BLANK in p.lstrip(BLANK) for p, _, t in self.pieces)
         )
+        self.opens = [p.startswith(BLANK) for p, _, _ in self.pieces]
         raw = {_BYTE: lambda p: bytes([int(p[3:5], 16)]), _CONTROL: lambda p: b"", _UNKNOWN: lambda p: _UNKNOWN_TEXT.encode()}
         self.bytes = [raw.get(t, lambda p: p.replace(BLANK, " ").encode())(p) for p, _, t in self.pieces]
 
@@ -121,10 +125,28 @@ class PieceModel:
         """Encode new units and compare them with the original library, which must agree."""
         for at in range(0, len(units), 5_000):
             part = units[at : at + 5_000]
-            found = [e.ids for e in self.encoder.encode_batch_fast(part, add_special_tokens=False)]
+            found = self._found(part)
             if self.judge:
                 self._compare(part, found)
-            self.known.update(zip(part, (np.array(ids, "<i4").tobytes() for ids in found), strict=True))
+            data = np.fromiter(chain.from_iterable(found), "<i4").tobytes()
+            ends = [0, *accumulate(4 * len(ids) for ids in found)]
+            self.known.update(zip(part, map(data.__getitem__, map(slice, ends, ends[1:])), strict=True))
+
+    def _found(self, units: list[str]) -> list[list[int]]:
+        """Ids of each unit; words go to the encoder in lines, as a call for each takes three times as long."""
+        found: list = [None] * len(units)
+        words = [i for i, u in enumerate(units) if u and " " not in u] if self.by_word else []
+        lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        for line, made in zip(lines, self.encoder.encode_batch_fast([" ".join([units[i] for i in line]) for line in lines], add_special_tokens=False), strict=True):
+            ids = made.ids
+            starts = [at for at, x in enumerate(ids) if self.opens[x]]
+            if len(starts) == len(line) and starts[0] == 0:  # else the model has no piece for a blank by itself
+                for i, lo, hi in zip(line, starts, [*starts[1:], len(ids)], strict=True):
+                    found[i] = ids[lo:hi]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, made in zip(rest, self.encoder.encode_batch_fast([units[i] for i in rest], add_special_tokens=False), strict=True):
+            found[i] = made.ids
+        return found
 
     def _compare(self, units: list[str], found: list[list[int]]) -> None:
         """Fail where the original library has other ids; of equally good pieces its choice is taken."""

@@ -140,6 +140,23 @@ def test_pieces_equal_the_original_library(docs, texts):
     assert [own.decode(x) for x in own.encode(odd)] == [judge.decode(x) for x in judge.encode(odd)]
 
 
+def test_new_words_are_encoded_in_lines():
+    coder = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    real, sizes = coder.encoder, []
+
+    class Watched:
+        model = real.model
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return real.encode_batch_fast(texts, **options)
+
+    coder.encoder = Watched()
+    text = " ".join(f"word{i}" for i in range(1_000)) + "  end"
+    assert coder.encode([text])[0].tolist() == coder.judge.encode(text)
+    assert 0 < sum(sizes) < 20
+
+
 def varint(n):
     return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
 
